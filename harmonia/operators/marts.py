@@ -86,12 +86,12 @@ def language_flags_long(fact: DataFrame) -> DataFrame:
     )
 
 
-def _count_flags_per_group(flags: DataFrame, groups: list[str], prefix: str, extra: list[Column] = ()) -> DataFrame:
+def count_flags_per_group(flags: DataFrame, groups: list[str], prefix: str, extra: list[Column] = ()) -> DataFrame:
     aggs = [F.count_if(F.col(prefix + lang.suffix) == 1).alias(lang.label) for lang in LANGUAGES]
     return flags.groupBy(*groups).agg(*extra, *aggs)
 
 
-def _long_counts(wide: DataFrame, ids: list[str], value_col: str) -> DataFrame:
+def long_counts(wide: DataFrame, ids: list[str], value_col: str) -> DataFrame:
     return wide.unpivot(ids, [lang.label for lang in LANGUAGES], "language", value_col)
 
 
@@ -99,8 +99,8 @@ def language_totals(responses: DataFrame, which: str, total_col: str) -> DataFra
     """Per edition 2011-2024 and language: responses whose flag is 1 (zero counts kept)."""
     prefix = USED_PREFIX if which == "used" else WANTED_PREFIX
     flags = language_flags(filter_years(responses), which, ["year"])
-    wide = _count_flags_per_group(flags, ["year"], prefix)
-    return _long_counts(wide, ["year"], total_col).select(
+    wide = count_flags_per_group(flags, ["year"], prefix)
+    return long_counts(wide, ["year"], total_col).select(
         F.col("year").cast("bigint").alias("year"), "language", F.col(total_col).cast("bigint").alias(total_col)
     )
 
