@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 
-# One CSV field: a quoted field (doubled quotes inside; an unclosed quote runs
-# to the end of the record; text after the closing quote stays with the field)
-# or an unquoted run without commas.  Possessive quantifiers keep the matcher
-# from backtracking, so very long fields do not exhaust the stack.
-FIELD = r'(?s)(?:^|,)("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
+# One CSV field after its leading comma (a comma is prepended to the record so
+# that no match is empty): a quoted field (doubled quotes inside; an unclosed
+# quote runs to the end of the record; text after the closing quote stays with
+# the field) or an unquoted run without commas.  Possessive quantifiers keep
+# the matcher from backtracking, so very long fields do not exhaust the stack.
+FIELD = r'(?s),("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
 QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 YEAR_IN_PATH = r"(20[0-9][0-9])"
 
@@ -48,11 +49,15 @@ def unquote(field: Column) -> Column:
 
 def split_record(record: Column) -> Column:
     """The record's field values as an array of text (empty fields are ``''``)."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD), 1), unquote)
+    return F.transform(_raw_fields(record), unquote)
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
 
 def field_count(record: Column) -> Column:
-    return F.size(F.regexp_extract_all(record, F.lit(FIELD), 1))
+    return F.size(_raw_fields(record))
 
 
 def header_names(values: Column) -> Column:
