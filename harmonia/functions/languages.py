@@ -40,6 +40,10 @@ LANGUAGES: tuple[Language, ...] = (
     Language("elixir", "Elixir", ("elixir",)),
 )
 
+# White space stripped and collapsed in language lists: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
 USED_PREFIX = "prog_language_used_"
 WANTED_PREFIX = "prog_language_interested_"
 
@@ -60,11 +64,11 @@ def standardize_list(c: Column) -> Column:
     space.  Spaces next to ``;`` are kept, so ``'Python, SQL'`` becomes
     ``'python; sql'``.  NULL stays NULL and ``''`` stays ``''``.
     """
-    s = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    s = F.trim(c, F.lit(WHITESPACE))
     s = F.lower(s)
-    s = F.regexp_replace(s, r"[,/]", ";")
-    s = F.regexp_replace(s, r";+", ";")
-    return F.regexp_replace(s, r"(?U)\s+", " ")
+    s = F.translate(s, ",/", ";;")
+    s = F.regexp_replace(s, r";;+", ";")
+    return F.regexp_replace(s, r"[ \t\n\x0B\f\r]{2,}|[\t\n\x0B\f\r]", " ")
 
 
 def list_tokens(std: Column) -> Column:
@@ -72,19 +76,47 @@ def list_tokens(std: Column) -> Column:
     return F.split(std, ";")
 
 
-def language_flag(std: Column, tokens: Column, lang: Language | str) -> Column:
-    """Three-valued flag: 0 for NULL or empty list, 1 for a matching token, else NULL.
+def _bit(lang: Language) -> int:
+    return 1 << LANGUAGES.index(lang)
+
+
+def alias_bits() -> dict[str, int]:
+    """Each alias token and the bits of the languages it names."""
+    out: dict[str, int] = {}
+    for lang in LANGUAGES:
+        for alias in lang.aliases:
+            out[alias] = out.get(alias, 0) | _bit(lang)
+    return out
+
+
+def veto_bits() -> dict[str, int]:
+    """Each veto token and the bits of the languages it vetoes."""
+    out: dict[str, int] = {}
+    for lang in LANGUAGES:
+        for veto in lang.vetoes:
+            out[veto] = out.get(veto, 0) | _bit(lang)
+    return out
 
-    ``std`` is the standardised list and ``tokens`` its :func:`list_tokens`;
-    they are passed separately so one split serves all nineteen flags.
-    A veto token (``javascript`` for Java, ``react``/``redux`` for R) turns a
-    match into NULL.
+
+def token_mask(tokens: Column, bits: dict[str, int]) -> Column:
+    """OR of the bits of every token found in ``bits``: one pass over the tokens per row."""
+    lookup = F.create_map(*[x for k, v in bits.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(tokens, zero, lambda acc, t: acc.bitwiseOR(F.coalesce(F.try_element_at(lookup, t), zero)))
+
+
+def language_flag(std: Column, hits: Column, vetoes: Column, lang: Language | str) -> Column:
+    """Three-valued flag: 0 for a NULL or empty list, 1 for a matching token, else NULL.
+
+    ``hits`` and ``vetoes`` are the :func:`token_mask` of the list's tokens
+    over :func:`alias_bits` and :func:`veto_bits`; they are computed once per
+    list and shared by all nineteen flags.  A veto token (``javascript`` for
+    Java, ``react``/``redux`` for R) turns a match into NULL.
     """
     if isinstance(lang, str):
         lang = language(lang)
-    hit = F.arrays_overlap(tokens, F.array(*[F.lit(a) for a in lang.aliases]))
-    if lang.vetoes:
-        hit = hit & ~F.arrays_overlap(tokens, F.array(*[F.lit(v) for v in lang.vetoes]))
+    bit = F.lit(_bit(lang)).cast("bigint")
+    hit = (hits.bitwiseAND(bit) != 0) & (vetoes.bitwiseAND(bit) == 0)
     return (
         F.when(std.isNull() | (std == F.lit("")), F.lit(0).cast("bigint"))
         .when(hit, F.lit(1).cast("bigint"))
@@ -92,10 +124,16 @@ def language_flag(std: Column, tokens: Column, lang: Language | str) -> Column:
     )
 
 
-def flag_columns(std_col: str, tokens_col: str, prefix: str) -> list[Column]:
-    """The nineteen flag columns over already-computed list and token columns."""
-    std, tokens = F.col(std_col), F.col(tokens_col)
-    return [language_flag(std, tokens, lang).alias(prefix + lang.suffix) for lang in LANGUAGES]
+def list_masks(std: Column) -> tuple[Column, Column]:
+    """Alias-hit and veto masks of a standardised list."""
+    tokens = list_tokens(std)
+    return token_mask(tokens, alias_bits()), token_mask(tokens, veto_bits())
+
+
+def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str) -> list[Column]:
+    """The nineteen flag columns over already-computed list and mask columns."""
+    std, hits, vetoes = F.col(std_col), F.col(hits_col), F.col(vetoes_col)
+    return [language_flag(std, hits, vetoes, lang).alias(prefix + lang.suffix) for lang in LANGUAGES]
 
 
 def used_flag_names() -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.languages import LANGUAGES, USED_PREFIX, WANTED_PREFIX
@@ -87,26 +87,27 @@ def language_pairs() -> list[tuple[str, str, str, str]]:
 
 
 def language_cooccurrence_per_year(responses: DataFrame) -> DataFrame:
-    """Respondents per edition who use both languages of a pair; only pairs above zero."""
-    flags = marts.language_flags(responses, "used", ["year"])
-    pairs = language_pairs()
-
-    def used(suffix: str) -> Column:
-        return F.col(USED_PREFIX + suffix) == 1
-
-    wide = flags.groupBy("year").agg(
-        *[F.count_if(used(sa) & used(sb)).alias(f"p{i}") for i, (_, _, sa, sb) in enumerate(pairs)]
-    )
-    long = wide.unpivot(["year"], [f"p{i}" for i in range(len(pairs))], "pair", "both")
-    idx = F.substring(F.col("pair"), 2, 10).cast("int") + 1
-    labels_a = F.array(*[F.lit(a) for a, _, _, _ in pairs])
-    labels_b = F.array(*[F.lit(b) for _, b, _, _ in pairs])
-    return long.filter(F.col("both") > 0).select(
-        "year",
-        F.element_at(labels_a, idx).alias("language_a"),
-        F.element_at(labels_b, idx).alias("language_b"),
-        "both",
-    )
+    """Respondents per edition who use both languages of a pair; only pairs above zero.
+
+    Each response is reduced to the bit mask of languages it uses; responses
+    are counted per (edition, mask) with partial aggregation, and only the
+    distinct masks are expanded into their language pairs.  No response is
+    ever expanded into pairs, so the cost does not grow with list length.
+    """
+    std = marts.standardized_lists(responses, ["year"])
+    used = F.when(F.col("used_std").isNull() | (F.col("used_std") == ""), F.lit(0).cast("bigint")).otherwise(
+        F.col("_used_hits").bitwiseAND(F.bitwise_not(F.col("_used_vetoes"))))
+    masks = std.select("year", used.alias("mask")).groupBy("year", "mask").agg(F.count(F.lit(1)).alias("n"))
+    index = {lang.suffix: i for i, lang in enumerate(LANGUAGES)}
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.lit((1 << index[sa]) | (1 << index[sb])).cast("bigint").alias("bits"))
+        for a, b, sa, sb in language_pairs()
+    ])
+    both = F.filter(pairs, lambda p: F.col("mask").bitwiseAND(p["bits"]) == p["bits"])
+    exploded = masks.select("year", "n", F.explode(both).alias("p"))
+    return exploded.groupBy("year", F.col("p.a").alias("language_a"), F.col("p.b").alias("language_b")).agg(
+        F.sum("n").cast("bigint").alias("both"))
 
 
 def language_counts_both(responses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from harmonia.functions.languages import (
     USED_PREFIX,
     WANTED_PREFIX,
     flag_columns,
-    list_tokens,
+    list_masks,
     standardize_list,
 )
 from harmonia.functions.normalize import NORMALIZERS
@@ -35,8 +35,8 @@ FACT_NORMALISED = ["age", "country", "sex", "education", "occupation", "annual_c
 def standardized_lists(df: DataFrame, keep: list[str]) -> DataFrame:
     """Project ``keep`` plus the standardised language lists and their tokens.
 
-    Kept as its own projection so that the split is computed once per row and
-    shared by all nineteen flags of each list.
+    The token masks are their own projection so that each list is split and
+    scanned once per row and the nineteen flags of a list are bit tests.
     """
     used = standardize_list(F.col(USED_SOURCE))
     wanted = standardize_list(F.col(WANTED_SOURCE))
@@ -44,16 +44,20 @@ def standardized_lists(df: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         used.alias("used_std"),
         wanted.alias("desired_std"),
-    ).withColumns({"_used_tokens": list_tokens(F.col("used_std")),
-                   "_desired_tokens": list_tokens(F.col("desired_std"))})
+    ).withColumns({
+        "_used_hits": list_masks(F.col("used_std"))[0],
+        "_used_vetoes": list_masks(F.col("used_std"))[1],
+        "_desired_hits": list_masks(F.col("desired_std"))[0],
+        "_desired_vetoes": list_masks(F.col("desired_std"))[1],
+    })
 
 
 def used_flags(std: DataFrame) -> list[Column]:
-    return flag_columns("used_std", "_used_tokens", USED_PREFIX)
+    return flag_columns("used_std", "_used_hits", "_used_vetoes", USED_PREFIX)
 
 
 def wanted_flags(std: DataFrame) -> list[Column]:
-    return flag_columns("desired_std", "_desired_tokens", WANTED_PREFIX)
+    return flag_columns("desired_std", "_desired_hits", "_desired_vetoes", WANTED_PREFIX)
 
 
 def language_flags(responses: DataFrame, which: str, keep: list[str]) -> DataFrame:

@@ -134,7 +134,8 @@ def survey_fact_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Build the fact, store it partitioned by year and clustered by country, return the stored rows."""
     fact = marts.survey_fact(filter_years(responses(spark, tables_dir)))
     path = table_path(spark, "survey_fact", out_dir)
-    write_partitioned(fact, path, "year", ("country",), tiebreak="respondent_id")
+    # Rows leave the id window grouped by edition block, so no further shuffle is needed.
+    write_partitioned(fact, path, "year", ("country",), tiebreak="respondent_id", shuffle=False)
     return _read_fact(spark, path)
 
 

@@ -53,6 +53,7 @@ def write_partitioned(
     cluster_cols: tuple[str, ...] = ("country",),
     tiebreak: str | None = None,
     replace_partitions_only: bool = False,
+    shuffle: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col`` and clustered by ``cluster_cols``.
 
@@ -61,9 +62,15 @@ def write_partitioned(
     still writes a contiguous slice; each task then sorts its slice so files
     within a partition are clustered.  With ``replace_partitions_only`` only
     the partitions present in ``df`` are replaced (dynamic overwrite).
+
+    Pass ``shuffle=False`` when ``df`` already arrives grouped by partition
+    (for example straight after a window partitioned by year): each task
+    then only sorts its own rows, which avoids a sampling pass that would
+    recompute the whole upstream plan.
     """
     keys = [partition_col, *cluster_cols] + ([tiebreak] if tiebreak else [])
-    laid_out = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(*[F.col(k) for k in keys]) if shuffle else df
+    laid_out = laid_out.sortWithinPartitions(*keys)
     writer = laid_out.write.mode("overwrite").partitionBy(partition_col)
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
