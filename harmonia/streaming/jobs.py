@@ -103,8 +103,8 @@ def stream_new_exports(
 
     def latest_pending(batch_id: int) -> DataFrame | None:
         try:
-            stored = spark.read.parquet(pending_dir).filter(F.col("batch") < batch_id)
-        except Exception:
+            stored = spark.read.schema(STAGED).parquet(pending_dir).filter(F.col("batch") < batch_id)
+        except Exception:  # nothing is waiting before the first batch
             return None
         last = stored.agg(F.max("batch")).first()[0]
         return None if last is None else stored.filter(F.col("batch") == last).drop("batch")
@@ -113,7 +113,7 @@ def stream_new_exports(
         records = batch.select("file_path", "record_no", "record")
         dynamic(records.filter(F.col("record_no") == 0).withColumn("batch", F.lit(batch_id))) \
             .partitionBy("batch").parquet(headers_dir)
-        headers = (spark.read.parquet(headers_dir).filter(F.col("batch") <= batch_id).drop("batch")
+        headers = (spark.read.schema(STAGED).parquet(headers_dir).filter(F.col("batch") <= batch_id).drop("batch")
                    .dropDuplicates(["file_path", "record_no"]))
 
         waiting = records.filter(F.col("record_no") > 0)
@@ -138,6 +138,7 @@ def stream_new_exports(
     return out.select("file_path", "record_no", F.col("year").cast("int").alias("year"), *ANSWER_COLUMNS)
 
 
+STAGED = "file_path string, record_no bigint, record string, batch int"
 _EMPTY = "file_path string, record_no bigint, year int, " + ", ".join(f"{c} string" for c in ANSWER_COLUMNS)
 
 
