@@ -6,7 +6,8 @@ Instead each edition is cut into blocks of consecutive ``response_no``
 values, rows are numbered inside their block, and the block's offset (the
 number of rows of the same edition in earlier blocks) is added.  Offsets are
 computed from a per-block count table whose size is the number of blocks,
-not the number of rows.  The result depends only on the data, never on how
+not the number of rows; it and the per-edition bounds are broadcast after
+their size is checked.  The result depends only on the data, never on how
 rows are stored or split.
 """
 
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harmonia.operators.joins import join_small
+
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
@@ -38,7 +41,7 @@ def number_rows(
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / blocks))
     stats = stats.select(group_col, "_lo", width.cast("bigint").alias("_width"))
 
-    blocked = df.join(stats, group_col).withColumn(
+    blocked = join_small(df, stats, group_col).withColumn(
         "_block", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("bigint")
     ).drop("_lo", "_width")
 
@@ -50,7 +53,7 @@ def number_rows(
 
     in_block = Window.partitionBy(group_col, "_block").orderBy(order_col)
     return (
-        blocked.join(offsets, [group_col, "_block"])
+        join_small(blocked, offsets, [group_col, "_block"])
         .withColumn(out_col, (F.row_number().over(in_block) + F.col("_offset")).cast("bigint"))
         .drop("_block", "_offset")
     )

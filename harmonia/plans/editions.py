@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from harmonia.functions import recode as R
 from harmonia.functions.normalize import sex_from_free_text, sex_from_label
 from harmonia.functions.rules import first_choice, join_answer_array
+from harmonia.operators.joins import join_small
 from harmonia.schema import ANSWER_COLUMNS
 
 UNNAMED = r"^_c[0-9]+$"
@@ -276,7 +277,7 @@ def adapt_year(values: DataFrame, headers: DataFrame, year: int) -> DataFrame:
     per_file = headers.filter(F.col("year") == year).select(
         "file_path", *[expr.alias(alias) for alias, expr in layout.exprs.items()]
     )
-    rows = values.filter(F.col("year") == year).join(per_file, "file_path")
+    rows = join_small(values.filter(F.col("year") == year), per_file, "file_path")
     out = [F.lit(year).cast("int").alias("year")]
     out += [cols.get(c, F.lit(None)).cast("string").alias(c) for c in ANSWER_COLUMNS]
     return rows.select("file_path", "record_no", *out)

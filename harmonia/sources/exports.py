@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harmonia.operators.joins import join_small
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 
 # One CSV field after its leading comma (a comma is prepended to the record so
@@ -110,12 +111,12 @@ def read_export_files(records: DataFrame, keep_second_header: bool = False) -> D
 
     One row per data record: ``fields`` maps every header name to the value
     at that position; empty and missing trailing values are NULL and extra
-    values are dropped.  The header join is on ``file_path``; the header
-    side has one row per file, so adaptive execution broadcasts it when it
-    is small and falls back to a shuffle join when it is not.
+    values are dropped.  The header side has one row per file; it is
+    broadcast after its size is checked, so a file holding most records
+    never turns into one hot shuffle partition.
     """
     headers = file_headers(records).select("file_path", "names")
-    rows = data_values(records, None, keep_second_header).join(headers, "file_path")
+    rows = join_small(data_values(records, None, keep_second_header), headers, "file_path")
     aligned = F.transform(F.col("names"), lambda n, i: F.get(F.col("values"), i))
     return rows.select(
         "file_path", "record_no", "year", F.map_from_arrays(F.col("names"), aligned).alias("fields")
@@ -132,7 +133,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
     counted = records.filter(F.col("record_no") > 0).select(
         "file_path", "record_no", field_count(F.col("record")).alias("actual_fields")
     )
-    joined = counted.join(expected, "file_path")
+    joined = join_small(counted, expected, "file_path")
     return joined.filter(F.col("actual_fields") != F.col("expected_fields")).select(
         "file_path", "record_no", F.col("expected_fields").cast("int"), F.col("actual_fields").cast("int")
     )
@@ -194,8 +195,8 @@ def inferred_types(records: DataFrame) -> DataFrame:
     """
     headers = file_headers(records)
     positions = headers.select("file_path", F.posexplode("names").alias("position", "column_name"))
-    rows = data_values(records, None, keep_second_header=True).join(headers.select("file_path", "names"),
-                                                                     "file_path")
+    rows = join_small(data_values(records, None, keep_second_header=True), headers.select("file_path", "names"),
+                      "file_path")
     cells = rows.select(
         "file_path",
         F.posexplode(F.transform(F.col("names"), lambda n, i: F.get(F.col("values"), i))).alias("position", "v"),
