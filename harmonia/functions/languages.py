@@ -71,8 +71,14 @@ def standardize_list(c: Column) -> Column:
     return F.regexp_replace(s, r"[ \t\n\x0B\f\r]{2,}|[\t\n\x0B\f\r]", " ")
 
 
-def list_tokens(std: Column) -> Column:
-    """Tokens of a standardised list: split on ``;`` with no trimming."""
+def list_tokens(std: Column, corrected: bool = False) -> Column:
+    """Tokens of a standardised list: split on ``;`` with no trimming.
+
+    With ``corrected`` the spaces around each ``;`` are dropped, so every
+    item of a ``', '``-joined list can match, not only the first.
+    """
+    if corrected:
+        return F.split(std, r" ?; ?")
     return F.split(std, ";")
 
 
@@ -105,35 +111,42 @@ def token_mask(tokens: Column, bits: dict[str, int]) -> Column:
     return F.aggregate(tokens, zero, lambda acc, t: acc.bitwiseOR(F.coalesce(F.try_element_at(lookup, t), zero)))
 
 
-def language_flag(std: Column, hits: Column, vetoes: Column, lang: Language | str) -> Column:
+def language_flag(std: Column, hits: Column, vetoes: Column, lang: Language | str,
+                  corrected: bool = False) -> Column:
     """Three-valued flag: 0 for a NULL or empty list, 1 for a matching token, else NULL.
 
     ``hits`` and ``vetoes`` are the :func:`token_mask` of the list's tokens
     over :func:`alias_bits` and :func:`veto_bits`; they are computed once per
     list and shared by all nineteen flags.  A veto token (``javascript`` for
     Java, ``react``/``redux`` for R) turns a match into NULL.
+
+    With ``corrected`` no token vetoes another and a list without the
+    language gives 0 instead of NULL.
     """
     if isinstance(lang, str):
         lang = language(lang)
     bit = F.lit(_bit(lang)).cast("bigint")
-    hit = (hits.bitwiseAND(bit) != 0) & (vetoes.bitwiseAND(bit) == 0)
+    hit = hits.bitwiseAND(bit) != 0
+    if not corrected:
+        hit = hit & (vetoes.bitwiseAND(bit) == 0)
+    miss = F.lit(0 if corrected else None).cast("bigint")
     return (
         F.when(std.isNull() | (std == F.lit("")), F.lit(0).cast("bigint"))
         .when(hit, F.lit(1).cast("bigint"))
-        .otherwise(F.lit(None).cast("bigint"))
+        .otherwise(miss)
     )
 
 
-def list_masks(std: Column) -> tuple[Column, Column]:
+def list_masks(std: Column, corrected: bool = False) -> tuple[Column, Column]:
     """Alias-hit and veto masks of a standardised list."""
-    tokens = list_tokens(std)
+    tokens = list_tokens(std, corrected)
     return token_mask(tokens, alias_bits()), token_mask(tokens, veto_bits())
 
 
-def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str) -> list[Column]:
+def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str, corrected: bool = False) -> list[Column]:
     """The nineteen flag columns over already-computed list and mask columns."""
     std, hits, vetoes = F.col(std_col), F.col(hits_col), F.col(vetoes_col)
-    return [language_flag(std, hits, vetoes, lang).alias(prefix + lang.suffix) for lang in LANGUAGES]
+    return [language_flag(std, hits, vetoes, lang, corrected).alias(prefix + lang.suffix) for lang in LANGUAGES]
 
 
 def used_flag_names() -> list[str]:

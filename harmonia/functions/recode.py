@@ -53,8 +53,15 @@ EXPERIENCE_2018 = [
 ]
 
 
-def experience_from_code(c: Column, year: int) -> Column:
+# Spreadsheet serials of 2012 read as dates: 40944 is 5 February ("2-5") and
+# 41070 is 10 June ("6-10"); the published table has them the other way round.
+EXPERIENCE_2012_CORRECTED = [("<2", ["<2"]), ("2-5", ["40944"]), ("6-10", ["41070"]), ("11+", ["11"])]
+
+
+def experience_from_code(c: Column, year: int, corrected: bool = False) -> Column:
     """2011-2014: experience band from a date or serial code; else NULL."""
+    if corrected and year == 2012:
+        return recode(c, EXPERIENCE_2012_CORRECTED)
     return recode(c, EXPERIENCE_DATE_CODES[year])
 
 
@@ -63,8 +70,15 @@ def experience_from_range(c: Column) -> Column:
     return recode(c, EXPERIENCE_RANGE_LABELS)
 
 
-def experience_2017(c: Column) -> Column:
-    """2017: experience band from 'n to n+1 years'; anything else is the text 'NA'."""
+def experience_2017(c: Column, corrected: bool = False) -> Column:
+    """2017: experience band from 'n to n+1 years'; anything else is the text 'NA'.
+
+    With ``corrected`` the two labels missing from the published table
+    ('11 to 12 years', '16 to 17 years') are banded as 11+.
+    """
+    if corrected:
+        table = EXPERIENCE_2017[:-1] + [("11+", EXPERIENCE_2017[-1][1] + [_years_label(11), _years_label(16)])]
+        return recode(c, table, otherwise="NA")
     return recode(c, EXPERIENCE_2017, otherwise="NA")
 
 
@@ -109,22 +123,25 @@ def compensation_from_label(c: Column, year: int) -> Column:
     return expr.otherwise(F.translate(c, "$", ""))
 
 
-def pay_band(amount: Column) -> Column:
+def pay_band(amount: Column, corrected: bool = False) -> Column:
     """Band a numeric pay answer into 10,000-wide labels.
 
     The integer part of a decimal numeral is used.  0 is ``'0'``; other
     values below 10,000 (negatives included) are ``'<10,000'``; values in
     [10,000, 170,000) are ``'a - b'`` with thousands commas; values above
     200,000 are ``'>200,000'``; 170,000 to 200,000, non-numeric text and NULL
-    give NULL.
+    give NULL.  With ``corrected`` the bands continue to 200,000 (which
+    falls in ``'190,000 - 200,000'``).
     """
     n = integer_part(amount)
-    lo = F.floor(n / F.lit(10_000)) * F.lit(10_000)
+    lo = F.floor(F.least(n, F.lit(199_999)) / F.lit(10_000)) * F.lit(10_000)
     label = F.concat(F.format_number(lo, 0), F.lit(" - "), F.format_number(lo + F.lit(10_000), 0))
+    top = 200_000 if corrected else 170_000
+    in_bands = (n <= top) if corrected else (n < top)
     return (
         F.when(n == 0, F.lit("0"))
         .when(n < 10_000, F.lit("<10,000"))
-        .when(n < 170_000, label)
+        .when(in_bands, label)
         .when(n > 200_000, F.lit(">200,000"))
     )
 
@@ -148,15 +165,18 @@ def age_from_label(c: Column, year: int) -> Column:
     return recode(c, table)
 
 
-def age_from_number(c: Column) -> Column:
+def age_from_number(c: Column, corrected: bool = False) -> Column:
     """2019-2020: band a numeric age.
 
     NULL becomes the text ``'null'``; non-numeric text falls through to
-    ``'>60'`` as it did in the published tables.
+    ``'>60'`` as it did in the published tables.  With ``corrected`` both
+    give NULL.
     """
     n = integer_part(c)
+    if corrected:
+        c = n
     return (
-        F.when(c.isNull(), F.lit("null"))
+        F.when(c.isNull(), F.lit(None if corrected else "null").cast("string"))
         .when(n < 20, F.lit("< 20"))
         .when(n.between(20, 24), F.lit("20-24"))
         .when(n.between(25, 29), F.lit("25-29"))

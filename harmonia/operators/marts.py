@@ -32,7 +32,7 @@ FACT_NORMALISED = ["age", "country", "sex", "education", "occupation", "annual_c
                    "job_satisfaction", "os_used"]
 
 
-def standardized_lists(df: DataFrame, keep: list[str]) -> DataFrame:
+def standardized_lists(df: DataFrame, keep: list[str], corrected: bool = False) -> DataFrame:
     """Project ``keep`` plus the standardised language lists and their tokens.
 
     The token masks are their own projection so that each list is split and
@@ -45,40 +45,40 @@ def standardized_lists(df: DataFrame, keep: list[str]) -> DataFrame:
         used.alias("used_std"),
         wanted.alias("desired_std"),
     ).withColumns({
-        "_used_hits": list_masks(F.col("used_std"))[0],
-        "_used_vetoes": list_masks(F.col("used_std"))[1],
-        "_desired_hits": list_masks(F.col("desired_std"))[0],
-        "_desired_vetoes": list_masks(F.col("desired_std"))[1],
+        "_used_hits": list_masks(F.col("used_std"), corrected)[0],
+        "_used_vetoes": list_masks(F.col("used_std"), corrected)[1],
+        "_desired_hits": list_masks(F.col("desired_std"), corrected)[0],
+        "_desired_vetoes": list_masks(F.col("desired_std"), corrected)[1],
     })
 
 
-def used_flags(std: DataFrame) -> list[Column]:
-    return flag_columns("used_std", "_used_hits", "_used_vetoes", USED_PREFIX)
+def used_flags(std: DataFrame, corrected: bool = False) -> list[Column]:
+    return flag_columns("used_std", "_used_hits", "_used_vetoes", USED_PREFIX, corrected)
 
 
-def wanted_flags(std: DataFrame) -> list[Column]:
-    return flag_columns("desired_std", "_desired_hits", "_desired_vetoes", WANTED_PREFIX)
+def wanted_flags(std: DataFrame, corrected: bool = False) -> list[Column]:
+    return flag_columns("desired_std", "_desired_hits", "_desired_vetoes", WANTED_PREFIX, corrected)
 
 
-def language_flags(responses: DataFrame, which: str, keep: list[str]) -> DataFrame:
+def language_flags(responses: DataFrame, which: str, keep: list[str], corrected: bool = False) -> DataFrame:
     """Nineteen used (``which='used'``) or wanted flags per response, next to ``keep``."""
-    std = standardized_lists(responses, keep)
-    flags = used_flags(std) if which == "used" else wanted_flags(std)
+    std = standardized_lists(responses, keep, corrected)
+    flags = used_flags(std, corrected) if which == "used" else wanted_flags(std, corrected)
     return std.select(*keep, *flags)
 
 
-def survey_fact(responses: DataFrame) -> DataFrame:
+def survey_fact(responses: DataFrame, corrected: bool = False) -> DataFrame:
     """Respondent-level fact: ids, copied answers, normalised answers and 38 flags."""
     ided = with_respondent_ids(responses)
     keep = ["respondent_id", "year", *FACT_COPIED, *FACT_NORMALISED]
-    std = standardized_lists(ided, keep)
+    std = standardized_lists(ided, keep, corrected)
     return std.select(
         "respondent_id",
         F.col("year").cast("bigint").alias("year"),
         *FACT_COPIED,
         *[NORMALIZERS[c](F.col(c)).alias(c) for c in FACT_NORMALISED],
-        *used_flags(std),
-        *wanted_flags(std),
+        *used_flags(std, corrected),
+        *wanted_flags(std, corrected),
     )
 
 
@@ -99,10 +99,10 @@ def long_counts(wide: DataFrame, ids: list[str], value_col: str) -> DataFrame:
     return wide.unpivot(ids, [lang.label for lang in LANGUAGES], "language", value_col)
 
 
-def language_totals(responses: DataFrame, which: str, total_col: str) -> DataFrame:
+def language_totals(responses: DataFrame, which: str, total_col: str, corrected: bool = False) -> DataFrame:
     """Per edition 2011-2024 and language: responses whose flag is 1 (zero counts kept)."""
     prefix = USED_PREFIX if which == "used" else WANTED_PREFIX
-    flags = language_flags(filter_years(responses), which, ["year"])
+    flags = language_flags(filter_years(responses), which, ["year"], corrected)
     wide = count_flags_per_group(flags, ["year"], prefix)
     return long_counts(wide, ["year"], total_col).select(
         F.col("year").cast("bigint").alias("year"), "language", F.col(total_col).cast("bigint").alias(total_col)

@@ -89,17 +89,17 @@ def _join(*parts: Column | Many) -> Column:
     return join_answer_array(F.flatten(F.array(*arrays)))
 
 
-Spec = Callable[[Layout], dict[str, Column]]
+Spec = Callable[[Layout, bool], dict[str, Column]]
 
 
 def _early(year: int) -> Spec:
     """2011-2014 share most questions; differences are keyed on the year."""
 
-    def spec(h: Layout) -> dict[str, Column]:
+    def spec(h: Layout, corrected: bool = False) -> dict[str, Column]:
         cols = {
             "age": h.prefixed("How old"),
             "occupation": h.prefixed("Which of the following best describes"),
-            "experience_years": R.experience_from_code(h.prefixed("How many years"), year),
+            "experience_years": R.experience_from_code(h.prefixed("How many years"), year, corrected),
         }
         if year == 2014:
             cols["country"] = h.prefixed("What Country do you live in")
@@ -136,7 +136,7 @@ def _early(year: int) -> Spec:
     return spec
 
 
-def _spec_2015(h: Layout) -> dict[str, Column]:
+def _spec_2015(h: Layout, corrected: bool = False) -> dict[str, Column]:
     def cols(*names: str) -> list[Column]:
         return [h.named(n) for n in names]
 
@@ -156,7 +156,7 @@ def _spec_2015(h: Layout) -> dict[str, Column]:
     }
 
 
-def _spec_2016(h: Layout) -> dict[str, Column]:
+def _spec_2016(h: Layout, corrected: bool = False) -> dict[str, Column]:
     return {
         "country": h.named("country"),
         "age": h.named("age_range"),
@@ -172,7 +172,7 @@ def _spec_2016(h: Layout) -> dict[str, Column]:
     }
 
 
-def _spec_2017(h: Layout) -> dict[str, Column]:
+def _spec_2017(h: Layout, corrected: bool = False) -> dict[str, Column]:
     # This edition's sex and language answers come from the neighbouring questions.
     dollars = R.amount_in_currency(h.named("ExpectedSalary"), h.named("Overpaid"))
     return {
@@ -184,12 +184,12 @@ def _spec_2017(h: Layout) -> dict[str, Column]:
         "prog_language_desired": h.named("HaveWorkedFramework"),
         "sex": sex_from_free_text(h.named("HighestEducationParents")),
         "occupation": first_choice(h.named("DeveloperType")),
-        "experience_years": R.experience_2017(h.named("YearsProgram")),
-        "annual_compensation_usd": R.pay_band(dollars),
+        "experience_years": R.experience_2017(h.named("YearsProgram"), corrected),
+        "annual_compensation_usd": R.pay_band(dollars, corrected),
     }
 
 
-def _spec_2018(h: Layout) -> dict[str, Column]:
+def _spec_2018(h: Layout, corrected: bool = False) -> dict[str, Column]:
     return {
         "country": h.named("Country"),
         "education": h.named("FormalEducation"),
@@ -198,7 +198,7 @@ def _spec_2018(h: Layout) -> dict[str, Column]:
         "prog_language_desired": h.named("LanguageDesireNextYear"),
         "occupation": first_choice(h.named("DevType")),
         "experience_years": R.experience_2018(h.named("YearsCoding")),
-        "annual_compensation_usd": R.pay_band(h.named("ConvertedSalary")),
+        "annual_compensation_usd": R.pay_band(h.named("ConvertedSalary"), corrected),
         "os_used": R.os_from_label(h.named("OperatingSystem"), 2018),
         "sex": sex_from_free_text(h.named("Gender")),
         "age": R.age_from_label(h.named("Age"), 2018),
@@ -206,22 +206,27 @@ def _spec_2018(h: Layout) -> dict[str, Column]:
 
 
 def _numeric(year: int) -> Spec:
-    """2019-2020: numeric age, experience and pay; desired languages copy the used ones."""
+    """2019-2020: numeric age, experience and pay; desired languages copy the used ones.
 
-    def spec(h: Layout) -> dict[str, Column]:
+    With ``corrected`` desired languages come from their own question and
+    NULL or non-numeric ages stay NULL.
+    """
+
+    def spec(h: Layout, corrected: bool = False) -> dict[str, Column]:
         dev = h.named("DevType")
+        desired = h.named("LanguageDesireNextYear") if corrected else h.named("LanguageWorkedWith")
         return {
             "country": h.named("Country"),
             "education": h.named("EdLevel"),
             "occupation": dev if year == 2019 else first_choice(dev),
             "job_satisfaction": h.named("JobSat"),
             "prog_language_proficient_in": h.named("LanguageWorkedWith"),
-            "prog_language_desired": h.named("LanguageWorkedWith"),
+            "prog_language_desired": desired,
             "experience_years": R.experience_from_number(h.named("YearsCode")),
-            "annual_compensation_usd": R.pay_band(h.named("ConvertedComp")),
+            "annual_compensation_usd": R.pay_band(h.named("ConvertedComp"), corrected),
             "os_used": R.os_from_label(h.named("OpSys"), year),
             "sex": sex_from_label(h.named("Gender")),
-            "age": R.age_from_number(h.named("Age")),
+            "age": R.age_from_number(h.named("Age"), corrected),
         }
 
     return spec
@@ -230,7 +235,7 @@ def _numeric(year: int) -> Spec:
 def _recent(year: int) -> Spec:
     """2021-2024: labelled age, numeric experience and pay, OS by prefix."""
 
-    def spec(h: Layout) -> dict[str, Column]:
+    def spec(h: Layout, corrected: bool = False) -> dict[str, Column]:
         dev = h.named("DevType")
         cols = {
             "country": h.named("Country"),
@@ -239,7 +244,7 @@ def _recent(year: int) -> Spec:
             "prog_language_desired": h.named("LanguageWantToWorkWith"),
             "occupation": first_choice(dev) if year <= 2022 else dev,
             "experience_years": R.experience_from_number(h.named("YearsCode")),
-            "annual_compensation_usd": R.pay_band(h.named("ConvertedCompYearly")),
+            "annual_compensation_usd": R.pay_band(h.named("ConvertedCompYearly"), corrected),
             "age": R.age_from_label(h.named("Age"), year),
         }
         if year <= 2022:
@@ -263,17 +268,20 @@ EDITIONS: dict[int, Spec] = {
 }
 
 
-def adapt_year(values: DataFrame, headers: DataFrame, year: int) -> DataFrame:
+def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool = False) -> DataFrame:
     """Conform one edition's data records to the canonical columns.
 
     ``values`` holds data records (``file_path, record_no, year, values``)
     and ``headers`` one row per file (``file_path, year, names``).  Raises
-    ``ValueError`` for an edition without a spec.
+    ``ValueError`` for an edition without a spec.  ``corrected`` applies the
+    fixes for the known defects of the published rules (swapped 2012
+    serials, the 170,000-200,000 pay gap, unbanded 2017 labels, copied 2019-2020
+    desired languages and the text 'null' for missing ages).
     """
     if year not in EDITIONS:
         raise ValueError(f"no adapter for edition {year}")
     layout = Layout()
-    cols = EDITIONS[year](layout)
+    cols = EDITIONS[year](layout, corrected)
     per_file = headers.filter(F.col("year") == year).select(
         "file_path", *[expr.alias(alias) for alias, expr in layout.exprs.items()]
     )

@@ -91,11 +91,11 @@ def approx_pay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- adapters and ingest -----------------------------------------------------
 
-def adapt_export_year(records: DataFrame, year: int) -> DataFrame:
+def adapt_export_year(records: DataFrame, year: int, corrected: bool = False) -> DataFrame:
     """One edition's export records conformed to the canonical columns."""
     values = X.data_values(records, (year, year))
     headers = X.file_headers(records)
-    return adapt_year(values, headers, year)
+    return adapt_year(values, headers, year, corrected)
 
 
 def adapt_job(year: int):

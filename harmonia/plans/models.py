@@ -151,16 +151,18 @@ def language_flags_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.language_flags_long(marts.survey_fact(filter_years(responses(spark, tables_dir))))
 
 
-def languages_used_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def languages_used_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       corrected: bool = False) -> DataFrame:
     """Publish and return the yearly language-users mart."""
-    mart = marts.language_totals(responses(spark, tables_dir), "used", "total_user")
+    mart = marts.language_totals(responses(spark, tables_dir), "used", "total_user", corrected)
     stored = publish(spark, mart, "language_users_per_year", out_dir)
     return marts.order_mart(stored, "total_user")
 
 
-def languages_wanted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def languages_wanted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         corrected: bool = False) -> DataFrame:
     """Publish and return the yearly language-interest mart."""
-    mart = marts.language_totals(responses(spark, tables_dir), "wanted", "total_interested")
+    mart = marts.language_totals(responses(spark, tables_dir), "wanted", "total_interested", corrected)
     stored = publish(spark, mart, "language_interest_per_year", out_dir)
     return marts.order_mart(stored, "total_interested")
 

@@ -146,3 +146,41 @@ def test_respondent_id(spark):
 @pytest.mark.parametrize("year", [2011, 2012, 2015, 2016])
 def test_compensation_label_null_stays_null(spark, year):
     assert apply(spark, lambda c: R.compensation_from_label(c, year), [None]) == [None]
+
+
+def test_corrected_rules(spark):
+    assert apply(spark, lambda c: R.experience_from_code(c, 2012, corrected=True), ["40944", "41070"]) == [
+        "2-5", "6-10"]
+    assert apply(spark, lambda c: R.experience_2017(c, corrected=True), ["11 to 12 years", "16 to 17 years",
+                                                                       None]) == ["11+", "11+", "NA"]
+    assert apply(spark, lambda c: R.pay_band(c, corrected=True), ["170000", "199999", "200000", "200001"]) == [
+        "170,000 - 180,000", "190,000 - 200,000", "190,000 - 200,000", ">200,000"]
+    assert apply(spark, lambda c: R.age_from_number(c, corrected=True), [None, "NA", "24.5"]) == [
+        None, None, "20-24"]
+
+
+def test_corrected_flags(spark):
+    df = spark.createDataFrame([(0, "python; sql"), (1, "java;javascript"), (2, "go"), (3, None)],
+                               "i int, v string")
+    std = df.select("i", standardize_list(F.col("v")).alias("s"))
+    hits, vetoes = list_masks(F.col("s"), corrected=True)
+    std = std.select("i", "s", hits.alias("h"), vetoes.alias("x"))
+    rows = std.select("i", *flag_columns("s", "h", "x", "f_", corrected=True)).orderBy("i").collect()
+    assert rows[0]["f_sql"] == 1 and rows[0]["f_python"] == 1  # tokens trimmed
+    assert rows[1]["f_java"] == 1 and rows[1]["f_js"] == 1  # no veto
+    assert rows[2]["f_python"] == 0  # a list without the language gives 0
+    assert rows[3]["f_go"] == 0
+
+
+@pytest.mark.parametrize("corrected, java, sql", [(False, 1, 1), (True, 2, 2)])
+def test_small_language_mart(spark, corrected, java, sql):
+    from harmonia.operators import marts
+
+    df = spark.createDataFrame(
+        [(1, 2024, "Java;JavaScript", None), (2, 2024, "Java;SQL", None), (3, 2024, "Python, SQL", None),
+         (4, 2024, None, None)],
+        "response_no bigint, year int, prog_language_proficient_in string, prog_language_desired string")
+    got = {r.language: r.total_user for r in marts.language_totals(df, "used", "total_user", corrected).collect()}
+    assert len(got) == 19
+    assert (got["JavaScript"], got["Java"], got["SQL"], got["Python"]) == (1, java, sql, 1)
+    assert sum(got.values()) == 2 + java + sql
