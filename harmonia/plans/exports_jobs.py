@@ -151,3 +151,21 @@ def ingest_yearly_exports_job(spark: SparkSession, tables_dir: str, out_dir: str
     """Read, adapt and store every edition 2011-2024; report each edition's outcome."""
     return ingest_exports(spark, export_records(spark, tables_dir), out_dir=out_dir)
 
+
+
+def combine_stored_years(
+    spark: SparkSession, start: int = FIRST_YEAR, end: int = LAST_YEAR, out_dir: str | None = None,
+) -> DataFrame | None:
+    """Union by column name of the stored ``<year>_survey`` tables, tagged with ``survey_year``.
+
+    Missing years are skipped; ``None`` when no year loads, and nothing is written then.
+    """
+    from harmonia.operators.frames import combine_years
+    from harmonia.sources.tables import load_years, output_root
+
+    combined = combine_years(load_years(spark, output_root(spark, out_dir), start, end))
+    if combined is None:
+        return None
+    stored = publish(spark, combined, "combined_stored_surveys", out_dir)
+    log.info("combined rows: %d", stored.count())
+    return stored

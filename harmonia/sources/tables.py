@@ -7,6 +7,7 @@ writes to its shared warehouse rather than to a machine-local folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +80,31 @@ def write_partitioned(
 
 def _view_name(name: str) -> str:
     return name if not name[:1].isdigit() else f"t_{name}"
+
+
+def load_years(spark: SparkSession, root: str, start: int, end: int, suffix: str = "_survey") -> list[tuple[int, DataFrame]]:
+    """The stored yearly tables ``<year>_survey`` under ``root`` for ``start..end``.
+
+    A year whose table is missing or unreadable is skipped; the caller gets
+    the years that loaded, in order.
+    """
+    loaded = []
+    for year in range(start, end + 1):
+        try:
+            df = spark.read.parquet(f"{root.rstrip('/')}/{year}{suffix}")
+            df.schema
+        except AnalysisException:
+            continue
+        loaded.append((year, df))
+    return loaded
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A yearly CSV export as a CSV reader sees it: header row, inferred types, default quoting.
+
+    Pass ``schema`` to skip the inference pass.  Reader options stay at
+    their defaults because the yearly column maps were drawn up against them.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -74,3 +74,49 @@ def test_combine_and_clean(spark, scratch):
     string_cols = [c for c, t in cleaned.dtypes if t == "string"]
     assert cleaned.filter(" OR ".join(f"`{c}` = 'NA'" for c in string_cols)).count() == 0
     assert "survey_year" not in cleaned.columns
+
+
+def test_fact_equals_ten_join_form(spark, scratch):
+    """The one-projection fact equals the fact built by joining ten attribute views on the id."""
+    from harmonia.functions import normalize as N
+    from harmonia.operators import marts
+    from harmonia.operators.frames import unified_responses
+
+    responses = spark.read.parquet(f"{data_dir('odd')}/year_responses.parquet")
+    unified = unified_responses(responses.filter("year between 2011 and 2024"))
+    views = [unified.select("respondent_id", fn(F.col(c)).alias(c)) for c, fn in N.NORMALIZERS.items()]
+    std = marts.standardized_lists(unified, ["respondent_id"])
+    views.append(std.select("respondent_id", *marts.used_flags(std)))
+    views.append(std.select("respondent_id", *marts.wanted_flags(std)))
+    base = unified.select("respondent_id", F.col("year").cast("bigint").alias("year"), *marts.FACT_COPIED)
+    joined = base
+    for view in views:
+        joined = joined.join(view, "respondent_id", "left")
+    unified.write.mode("overwrite").parquet(f"{scratch}/unified-for-join-form")
+    stored = spark.read.parquet(f"{scratch}/unified-for-join-form")
+    assert "Join" not in models.fact_from_unified(stored)._jdf.queryExecution().optimizedPlan().toString()
+    single = models.fact_from_unified(unified)
+    cols = single.columns
+    assert joined.select(*cols).exceptAll(single).count() == 0
+    assert single.exceptAll(joined.select(*cols)).count() == 0
+
+
+def test_plans_stay_on_the_jvm(spark):
+    """Recoders and flags use no Python UDF; the unpivot reads its input once."""
+    folder = data_dir("sf0.001")
+    fact = models.survey_fact_job(spark, folder, out_dir=None)
+    plan = models.language_flags_long_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Expand" in plan and plan.count("FileScan") == 1
+    assert fact.count() > 0
+
+
+def test_stored_years_union(spark, scratch):
+    out = f"{scratch}/stored-years"
+    from harmonia.plans import exports_jobs
+
+    status = {r.year: r for r in exports_jobs.ingest_yearly_exports_job(spark, data_dir("sf0.01"), out).collect()}
+    assert all(r.status == "loaded" for r in status.values())
+    combined = exports_jobs.combine_stored_years(spark, 2011, 2024, out)
+    assert combined.count() == sum(r.rows for r in status.values())
+    assert exports_jobs.combine_stored_years(spark, 1990, 1991, out) is None
