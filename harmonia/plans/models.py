@@ -236,6 +236,7 @@ def build_models(
     fact.createOrReplaceTempView("fact")
 
     used, wanted = marts_from_fact(fact)
+    _record_source(spark, yearly, out_dir)
     counts = {"unified": unified.count(), "fact": fact.count()}
     for name, mart in (("language_users", used), ("language_interest", wanted)):
         path = table_path(spark, name, out_dir)
@@ -246,6 +247,24 @@ def build_models(
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "model string, rows bigint")
 
 
+def _source_of(df: DataFrame) -> str:
+    """The input files a plan reads, as one text; identifies what stored models were built from."""
+    return "\n".join(sorted(df.inputFiles()))
+
+
+def _record_source(spark: SparkSession, yearly: DataFrame, out_dir: str | None) -> None:
+    marker = spark.createDataFrame([(_source_of(yearly),)], "source string")
+    write_table(marker, table_path(spark, "_models_source", out_dir))
+
+
+def _built_from(spark: SparkSession, yearly: DataFrame, out_dir: str | None) -> bool:
+    try:
+        stored = spark.read.parquet(table_path(spark, "_models_source", out_dir)).first()
+    except AnalysisException:
+        return False
+    return stored is not None and stored["source"] == _source_of(yearly)
+
+
 def build_survey_models_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily full rebuild of unified, fact and both language marts from the yearly tables."""
     return build_models(spark, responses(spark, tables_dir), out_dir)
@@ -258,12 +277,11 @@ def reload_single_year_job(
 
     Only partition ``year`` of the stored fact and of both marts is
     rewritten (dynamic partition overwrite); other editions stay untouched.
-    When no fact has been stored yet, a full rebuild is run first.
+    When no fact has been stored yet, or the stored models were built from
+    other input files, a full rebuild is run first.
     """
     fact_path = table_path(spark, "fact", out_dir)
-    try:
-        spark.read.parquet(fact_path).schema
-    except AnalysisException:
+    if not _built_from(spark, responses(spark, tables_dir), out_dir):
         build_models(spark, responses(spark, tables_dir), out_dir)
 
     one_year = responses(spark, tables_dir).filter(F.col("year") == year)

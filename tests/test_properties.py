@@ -53,7 +53,11 @@ def test_build_and_reload_single_year(spark, scratch):
     assert counts["language_users"] == counts["language_interest"] == 19 * 14
     before = spark.read.parquet(f"{out}/fact").filter("year != 2019").select("respondent_id", "country")
     before_rows = sorted(map(tuple, before.collect()))
+    from pathlib import Path
+
+    stamps = {p: p.stat().st_mtime_ns for p in Path(out, "fact").glob("year=2018/*.parquet")}
     reloaded = models.reload_single_year_job(spark, folder, 2019, out)
+    assert stamps and {p: p.stat().st_mtime_ns for p in Path(out, "fact").glob("year=2018/*.parquet")} == stamps
     assert reloaded.count() == spark.read.parquet(f"{folder}/year_responses.parquet").filter("year = 2019").count()
     after = spark.read.parquet(f"{out}/fact").filter("year != 2019").select("respondent_id", "country")
     assert sorted(map(tuple, after.collect())) == before_rows
