@@ -70,3 +70,26 @@ def preview_year_rows(responses: DataFrame, n: int = 20) -> DataFrame:
         rank_col="_pos", spread=["response_no"],
     )
     return picked.select("response_no", *CANONICAL_COLUMNS)
+
+
+def repeated_submissions(responses: DataFrame) -> DataFrame:
+    """Responses whose twelve answers equal those of the previous response of the same edition.
+
+    The previous response is the one with the next smaller ``response_no``
+    in the edition.  Rows are numbered within each edition block-wise (see
+    :mod:`harmonia.operators.identity`) and paired with their predecessor
+    by an equi-join on ``(year, n)``, so no edition is ranked in one task.
+    NULL answers compare equal to NULL.
+    """
+    from harmonia.operators.identity import number_rows
+
+    numbered = number_rows(responses.select("response_no", *CANONICAL_COLUMNS))
+    prev = numbered.select(
+        "year", (F.col("n") + 1).alias("n"), F.col("response_no").alias("previous_response_no"),
+        *[F.col(c).alias(f"_p_{c}") for c in ANSWER_COLUMNS],
+    )
+    same = None
+    for c in ANSWER_COLUMNS:
+        eq = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        same = eq if same is None else same & eq
+    return numbered.join(prev, ["year", "n"]).filter(same).select("response_no", "year", "previous_response_no")

@@ -127,3 +127,8 @@ def forecast_language_share_job(spark: SparkSession, tables_dir: str) -> DataFra
     return A.forecast_language_share(shares)
 
 
+
+
+def repeated_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses repeating the previous response of the same edition (duplicate submissions)."""
+    return profiling.repeated_submissions(responses(spark, tables_dir))
