@@ -31,6 +31,10 @@ YEAR_IN_PATH = r"(20[0-9][0-9])"
 # Editions whose exports carry a second header row (answer labels) as record 1.
 TWO_HEADER_YEARS = (2011, 2012, 2013, 2014, 2015)
 
+# Header rows carry every column name of a file (a few KB each), so fewer of
+# them are broadcast than of the narrow per-file summaries.
+MAX_BROADCAST_HEADERS = 10_000
+
 
 def year_from_text(c: Column) -> Column:
     """First ``20dd`` in a path or name as INT; NULL when there is none."""
@@ -116,7 +120,8 @@ def read_export_files(records: DataFrame, keep_second_header: bool = False) -> D
     never turns into one hot shuffle partition.
     """
     headers = file_headers(records).select("file_path", "names")
-    rows = join_small(data_values(records, None, keep_second_header), headers, "file_path")
+    rows = join_small(data_values(records, None, keep_second_header), headers, "file_path",
+                      max_rows=MAX_BROADCAST_HEADERS)
     aligned = F.transform(F.col("names"), lambda n, i: F.get(F.col("values"), i))
     return rows.select(
         "file_path", "record_no", "year", F.map_from_arrays(F.col("names"), aligned).alias("fields")
@@ -208,7 +213,7 @@ def inferred_types(records: DataFrame) -> DataFrame:
     headers = file_headers(records)
     positions = headers.select("file_path", F.posexplode("names").alias("position", "column_name"))
     rows = join_small(data_values(records, None, keep_second_header=True), headers.select("file_path", "names"),
-                      "file_path")
+                      "file_path", max_rows=MAX_BROADCAST_HEADERS)
     cells = rows.select(
         "file_path",
         F.posexplode(F.transform(F.col("names"), lambda n, i: F.get(F.col("values"), i))).alias("position", "v"),
