@@ -12,7 +12,7 @@ from harmonia.functions.recode import amount_in_currency, pay_band
 from harmonia.plans.editions import EDITIONS, adapt_year
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 from harmonia.sources import exports as X
-from harmonia.sources.tables import load_table, publish, table_path, write_table
+from harmonia.sources.tables import load_table, publish, staging_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -124,9 +124,9 @@ def ingest_exports(
     failing edition is reported and never stops the others; a failed
     edition leaves its previously stored table untouched.
     """
-    stage_path = table_path(spark, "_staged_export_values", out_dir)
+    stage_path = staging_path(spark, "export_values", out_dir)
     X.data_values(records, (start, end)).write.mode("overwrite").partitionBy("year").parquet(stage_path)
-    headers_path = table_path(spark, "_staged_export_headers", out_dir)
+    headers_path = staging_path(spark, "export_headers", out_dir)
     write_table(X.file_headers(records), headers_path)
     staged = spark.read.parquet(stage_path)
     headers = spark.read.parquet(headers_path)

@@ -108,3 +108,21 @@ def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def staging_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Where an intermediate table that cuts a long lineage is written.
+
+    The cluster's shared checkpoint folder (``spark.checkpoint.dir``) is
+    used when the session names one; otherwise a ``_staging`` folder under
+    the output root.  The folder is keyed by the output root so that runs
+    publishing to different places never share staged data.
+    """
+    import hashlib
+
+    root = output_root(spark, out_dir)
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint:
+        key = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+        return f"{checkpoint.rstrip('/')}/harmonia-{key}/{name}"
+    return f"{root}/_staging/{name}"

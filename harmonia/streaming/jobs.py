@@ -17,12 +17,21 @@ from harmonia.functions.languages import USED_PREFIX
 from harmonia.operators import marts
 from harmonia.plans.acquire_jobs import conform_records
 from harmonia.schema import ANSWER_COLUMNS
-from harmonia.sources.tables import output_root
+from harmonia.sources.tables import staging_path, table_path
+
+
+def _key(source: str) -> str:
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
 
 
 def _state_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark, out_dir)}/_streams/{name}-{key}"
+    """Progress and state of one stream: keyed by its source, kept in the shared staging folder."""
+    return staging_path(spark, f"streams/{name}-{_key(source)}", out_dir)
+
+
+def _output_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
+    """Published output of one stream, keyed by its source, under the output root."""
+    return table_path(spark, f"streamed/{name}-{_key(source)}", out_dir)
 
 
 def _read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -62,7 +71,7 @@ def stream_language_counts(
     counts = marts.count_flags_per_group(flags, ["year"], USED_PREFIX)
 
     state = _state_dir(spark, "language_counts", source, out_dir)
-    table = f"{state}/counts"
+    table = _output_dir(spark, "language_counts", source, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -96,7 +105,8 @@ def stream_new_exports(
     stream = _read_stream(spark, source, max_files_per_trigger)
 
     state = _state_dir(spark, "new_exports", source, out_dir)
-    headers_dir, pending_dir, out_table = f"{state}/headers", f"{state}/pending", f"{state}/yearly"
+    headers_dir, pending_dir = f"{state}/headers", f"{state}/pending"
+    out_table = _output_dir(spark, "yearly_surveys", source, out_dir)
 
     def dynamic(df: DataFrame):
         return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
