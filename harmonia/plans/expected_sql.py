@@ -16,13 +16,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     path = SQL_DIR / f"{name}.sql"
     if not path.exists():
         path = SQL_DIR / "parts" / f"{name}.sql"
     text = path.read_text()
-    return _INCLUDE.sub(lambda m: "(" + reference_sql(m.group(1)) + ")", text)
+    return _INCLUDE.sub(lambda m: "(" + expected_sql(m.group(1)) + ")", text)
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+def all_expected_sql() -> dict[str, str]:
+    return {p.stem: expected_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
