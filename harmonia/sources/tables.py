@@ -42,7 +42,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None =
     """Store ``df`` as table ``name``, register a view of that name and return the stored rows."""
     path = table_path(spark, name, out_dir)
     write_table(df, path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     stored.createOrReplaceTempView(_view_name(name))
     return stored
 
