@@ -105,19 +105,26 @@ def stream_new_exports(
     stream = _read_stream(spark, source, max_files_per_trigger)
 
     state = _state_dir(spark, "new_exports", source, out_dir)
-    headers_dir, pending_dir = f"{state}/headers", f"{state}/pending"
+    headers_dir, pending_dir, marks_dir = f"{state}/headers", f"{state}/pending", f"{state}/pending_marks"
     out_table = _output_dir(spark, "yearly_surveys", source, out_dir)
 
     def dynamic(df: DataFrame):
         return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
     def latest_pending(batch_id: int) -> DataFrame | None:
+        """Records still waiting after the last batch before ``batch_id`` (None if nothing waits)."""
         try:
-            stored = spark.read.schema(STAGED).parquet(pending_dir).filter(F.col("batch") < batch_id)
-        except Exception:  # nothing is waiting before the first batch
+            marks = spark.read.schema("batch int").parquet(marks_dir).filter(F.col("batch") < batch_id)
+        except Exception:  # no batch has finished yet
             return None
-        last = stored.agg(F.max("batch")).first()[0]
-        return None if last is None else stored.filter(F.col("batch") == last).drop("batch")
+        last = marks.agg(F.max("batch")).first()[0]
+        if last is None:
+            return None
+        try:
+            stored = spark.read.schema(STAGED).parquet(pending_dir)
+        except Exception:  # no batch has left records waiting yet
+            return None
+        return stored.filter(F.col("batch") == last).drop("batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = batch.select("file_path", "record_no", "record")
@@ -134,6 +141,9 @@ def stream_new_exports(
         ready = waiting.join(known, "file_path", "left_semi")
         still = waiting.join(known, "file_path", "left_anti")
         dynamic(still.withColumn("batch", F.lit(batch_id))).partitionBy("batch").parquet(pending_dir)
+        # One mark per finished snapshot, so an empty snapshot is not mistaken for a missing one.
+        dynamic(spark.createDataFrame([(batch_id, batch_id)], "batch int, mark int")).partitionBy("batch") \
+            .parquet(marks_dir)
 
         ready_files = ready.select("file_path").distinct()
         conformed = conform_records(ready.unionByName(headers.join(ready_files, "file_path", "left_semi")))

@@ -34,9 +34,11 @@ def test_new_exports_hold_records_until_header(spark, scratch):
     folder = data_dir("sf0.01")
     target = f"{scratch}/stream-exports"
     records = spark.read.parquet(f"{folder}/export_records.parquet")
-    # Data records arrive first and headers last, in separate files.
-    records.filter("record_no > 0").coalesce(1).write.parquet(f"{target}/src/a=0")
+    # Some data records arrive before their headers, some after, in separate files.
+    records.filter("record_no > 0 and record_no % 2 = 0").coalesce(1).write.parquet(f"{target}/src/a=0")
     records.filter("record_no = 0").coalesce(1).write.parquet(f"{target}/src/a=1")
+    records.filter("record_no % 2 = 1 and record_no < 100").coalesce(1).write.parquet(f"{target}/src/a=2")
+    records.filter("record_no % 2 = 1 and record_no >= 100").coalesce(1).write.parquet(f"{target}/src/a=3")
     got = jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target, max_files_per_trigger=1)
     want = exports_jobs.read_export_files_job(spark, folder).filter("year between 2011 and 2024")
     assert got.count() == want.count()
