@@ -106,7 +106,8 @@ def veto_bits() -> dict[str, int]:
 
 def token_mask(tokens: Column, bits: dict[str, int]) -> Column:
     """OR of the bits of every token found in ``bits``: one pass over the tokens per row."""
-    lookup = F.create_map(*[x for k, v in bits.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    keys, values = list(bits), list(bits.values())
+    lookup = F.map_from_arrays(F.lit(keys), F.lit(values).cast("array<bigint>"))
     zero = F.lit(0).cast("bigint")
     return F.aggregate(tokens, zero, lambda acc, t: acc.bitwiseOR(F.coalesce(F.try_element_at(lookup, t), zero)))
 
@@ -144,9 +145,22 @@ def list_masks(std: Column, corrected: bool = False) -> tuple[Column, Column]:
 
 
 def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str, corrected: bool = False) -> list[Column]:
-    """The nineteen flag columns over already-computed list and mask columns."""
-    std, hits, vetoes = F.col(std_col), F.col(hits_col), F.col(vetoes_col)
-    return [language_flag(std, hits, vetoes, lang, corrected).alias(prefix + lang.suffix) for lang in LANGUAGES]
+    """The nineteen flag columns over already-computed list and mask columns.
+
+    Same rule as :func:`language_flag`, written as SQL expressions so that
+    building the nineteen columns costs one parser call each.
+    """
+    miss = "0L" if corrected else "CAST(NULL AS BIGINT)"
+    out = []
+    for lang in LANGUAGES:
+        bit = f"{_bit(lang)}L"
+        hit = f"(`{hits_col}` & {bit}) != 0"
+        if not corrected:
+            hit += f" AND (`{vetoes_col}` & {bit}) = 0"
+        sql = (f"CASE WHEN `{std_col}` IS NULL OR `{std_col}` = '' THEN 0L "
+               f"WHEN {hit} THEN 1L ELSE {miss} END")
+        out.append(F.expr(sql).alias(prefix + lang.suffix))
+    return out
 
 
 def used_flag_names() -> list[str]:

@@ -40,15 +40,17 @@ def standardized_lists(df: DataFrame, keep: list[str], corrected: bool = False)
     """
     used = standardize_list(F.col(USED_SOURCE))
     wanted = standardize_list(F.col(WANTED_SOURCE))
+    used_hits, used_vetoes = list_masks(F.col("used_std"), corrected)
+    wanted_hits, wanted_vetoes = list_masks(F.col("desired_std"), corrected)
     return df.select(
         *keep,
         used.alias("used_std"),
         wanted.alias("desired_std"),
     ).withColumns({
-        "_used_hits": list_masks(F.col("used_std"), corrected)[0],
-        "_used_vetoes": list_masks(F.col("used_std"), corrected)[1],
-        "_desired_hits": list_masks(F.col("desired_std"), corrected)[0],
-        "_desired_vetoes": list_masks(F.col("desired_std"), corrected)[1],
+        "_used_hits": used_hits,
+        "_used_vetoes": used_vetoes,
+        "_desired_hits": wanted_hits,
+        "_desired_vetoes": wanted_vetoes,
     })
 
 
@@ -91,7 +93,7 @@ def language_flags_long(fact: DataFrame) -> DataFrame:
 
 
 def count_flags_per_group(flags: DataFrame, groups: list[str], prefix: str, extra: list[Column] = ()) -> DataFrame:
-    aggs = [F.count_if(F.col(prefix + lang.suffix) == 1).alias(lang.label) for lang in LANGUAGES]
+    aggs = [F.expr(f"count_if(`{prefix}{lang.suffix}` = 1)").alias(lang.label) for lang in LANGUAGES]
     return flags.groupBy(*groups).agg(*extra, *aggs)
 
 
