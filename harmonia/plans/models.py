@@ -300,6 +300,13 @@ def reload_single_year_job(
 
 # --- combined table and its alternative cleaning -------------------------------
 
+def combined_years(spark: SparkSession, tables_dir: str, start: int = FIRST_YEAR,
+                   end: int = LAST_YEAR) -> DataFrame:
+    """The yearly tables in ``[start, end]`` as one table tagged with ``survey_year`` (not stored)."""
+    df = filter_years(responses(spark, tables_dir), start, end)
+    return df.select("response_no", *CANONICAL_COLUMNS, F.col("year").cast("int").alias("survey_year"))
+
+
 def combine_survey_years_job(
     spark: SparkSession, tables_dir: str, start: int = FIRST_YEAR, end: int = LAST_YEAR,
     out_dir: str | None = None,
@@ -309,8 +316,7 @@ def combine_survey_years_job(
     The yearly tables are slices of one stored table, so their union is one
     filtered scan.  Nothing is written when no year is present.
     """
-    df = filter_years(responses(spark, tables_dir), start, end)
-    combined = df.select("response_no", *CANONICAL_COLUMNS, F.col("year").cast("int").alias("survey_year"))
+    combined = combined_years(spark, tables_dir, start, end)
     if combined.isEmpty():
         log.info("no yearly table in %s-%s; nothing written", start, end)
         return combined
@@ -333,8 +339,7 @@ def clean_combined(combined: DataFrame) -> DataFrame:
 
 def clean_combined_survey_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alternative cleaning of the combined table, stored whole."""
-    combined = combine_survey_years_job(spark, tables_dir, out_dir=out_dir)
-    cleaned = clean_combined(combined).select("response_no", *CANONICAL_COLUMNS)
+    cleaned = clean_combined(combined_years(spark, tables_dir)).select("response_no", *CANONICAL_COLUMNS)
     return publish(spark, cleaned, "combined_survey_clean", out_dir)
 
 
