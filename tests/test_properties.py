@@ -124,3 +124,20 @@ def test_stored_years_union(spark, scratch):
     combined = exports_jobs.combine_stored_years(spark, 2011, 2024, out)
     assert combined.count() == sum(r.rows for r in status.values())
     assert exports_jobs.combine_stored_years(spark, 1990, 1991, out) is None
+
+
+def test_ingest_reports_missing_and_failed_editions(spark, scratch):
+    from harmonia.plans import exports_jobs
+
+    # Made-up export rows for the test: one 2011 file and one file of an edition without an adapter.
+    header = "What Country or Region do you live in?,How old are you?"
+    rows = [("a/2011-survey/x.csv", 0, header), ("a/2011-survey/x.csv", 1, "Response,Response"),
+            ("a/2011-survey/x.csv", 2, "Chile,25-29"), ("a/2025-survey/y.csv", 0, "Country"),
+            ("a/2025-survey/y.csv", 1, "Peru")]
+    records = spark.createDataFrame(rows, "file_path string, record_no bigint, record string")
+    status = {r.year: (r.status, r.rows) for r in exports_jobs.ingest_exports(
+        spark, records, 2010, 2025, out_dir=f"{scratch}/ingest-status").collect()}
+    assert status[2010] == ("missing", 0)
+    assert status[2011] == ("loaded", 1)
+    assert status[2025] == ("failed", 0)
+    assert len(status) == 16
