@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harmonia.functions.rules import classify, recode
+from harmonia.functions.rules import classify, one_of, recode
 
 # Alternative age bands and the stored labels mapped into each.
 ALT_AGE_BANDS = [
@@ -78,9 +78,9 @@ def alt_satisfaction(c: Column) -> Column:
     """Case-insensitive seven-step satisfaction scale plus Unknown and Other."""
     t = F.lower(c)
     rules = [("Unknown", c.isNull())]
-    rules += [(label, t.isin(inputs)) for label, inputs in ALT_SATISFACTION_EXACT]
-    rules.append(("Neutral", t.contains(ALT_NEUTRAL_PHRASE) | t.isin(ALT_NEUTRAL_EXACT)))
-    rules += [(label, t.isin(inputs)) for label, inputs in ALT_DISSATISFACTION_EXACT]
+    rules += [(label, one_of(t, inputs)) for label, inputs in ALT_SATISFACTION_EXACT]
+    rules.append(("Neutral", t.contains(ALT_NEUTRAL_PHRASE) | one_of(t, ALT_NEUTRAL_EXACT)))
+    rules += [(label, one_of(t, inputs)) for label, inputs in ALT_DISSATISFACTION_EXACT]
     return classify(c, rules, otherwise="Other")
 
 

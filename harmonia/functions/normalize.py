@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harmonia.functions.rules import KEEP, classify, contains_any, recode
+from harmonia.functions.rules import KEEP, classify, contains_any, one_of, recode
 
 # Age bands and the stored labels merged into each; other values pass through.
 AGE_BANDS = [
@@ -148,13 +148,13 @@ def normalize_country(c: Column) -> Column:
 
 def normalize_sex(c: Column) -> Column:
     """Five labels: Male, Female, Prefer not to disclose, Other, Unknown (never NULL)."""
-    return F.when(c.isin(SEX_KEPT), c).when(c.isin(SEX_OTHER), F.lit("Other")).otherwise(F.lit("Unknown"))
+    return F.when(one_of(c, SEX_KEPT), c).when(one_of(c, SEX_OTHER), F.lit("Other")).otherwise(F.lit("Unknown"))
 
 
 def normalize_education(c: Column) -> Column:
     """Ordered keyword classifier on the lower-cased answer (eleven labels)."""
     t = F.lower(c)
-    rules = [("No Answer", c.isNull() | t.isin("", "na", "null"))]
+    rules = [("No Answer", c.isNull() | one_of(t, ["", "na", "null"]))]
     rules += [(label, t.rlike(pattern)) for label, pattern in EDUCATION_WORD_RULES]
     rules += [(label, t.rlike(pattern)) for label, pattern in EDUCATION_ANYWHERE_RULES]
     return classify(c, rules, otherwise="Others")
@@ -171,14 +171,14 @@ def normalize_compensation(c: Column) -> Column:
     """Merge yearly pay labels into 20,000-wide bands with open top bands."""
     bands = compensation_band_map()
     rules = [
-        ("Unknown", c.isNull() | c.isin(COMPENSATION_UNKNOWN)),
-        ("0-20,000", c.isin(COMPENSATION_LOWEST)),
+        ("Unknown", c.isNull() | one_of(c, COMPENSATION_UNKNOWN)),
+        ("0-20,000", one_of(c, COMPENSATION_LOWEST)),
         ("<10,000", c == F.lit("<10,000")),
     ]
     band_labels = sorted(set(bands.values()), key=lambda s: int(s.split(",")[0]))
     for label in band_labels:
         inputs = [k for k, v in bands.items() if v == label]
-        rules.append((label, c.isin(inputs)))
+        rules.append((label, one_of(c, inputs)))
     rules += [(label, c == F.lit(text)) for label, text in COMPENSATION_OPEN]
     return classify(c, rules, otherwise="Preferred not to disclose")
 
@@ -190,14 +190,14 @@ def normalize_satisfaction(c: Column) -> Column:
     """
     rules = [("Not specified", c.isNull() | (c == F.lit("NA")))]
     for label, scores, phrases in SATISFACTION_LEVELS:
-        rules.append((label, c.isin(list(scores) + list(phrases))))
+        rules.append((label, one_of(c, list(scores) + list(phrases))))
     return classify(c, rules, otherwise="Other")
 
 
 def normalize_os(c: Column) -> Column:
     """Three OS families plus Not specified, Invalid response and Other (never NULL)."""
     rules = [("Not specified", c.isNull())]
-    rules += [(label, c.isin(inputs)) for label, inputs in OS_FAMILIES]
+    rules += [(label, one_of(c, inputs)) for label, inputs in OS_FAMILIES]
     return classify(c, rules, otherwise="Other")
 
 
@@ -210,7 +210,7 @@ def sex_from_free_text(c: Column) -> Column:
     t = F.lower(c)
     unknown = (
         c.isNull()
-        | t.isin("prefer not to disclose", "i prefer not to answer", "i don't know/not sure")
+        | one_of(t, ["prefer not to disclose", "i prefer not to answer", "i don't know/not sure"])
         | contains_any(t, ["degree", "high schoocollege", "primary", "no education"])
     )
     rules = [

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from harmonia.functions.numbers import integer_part
-from harmonia.functions.rules import classify, recode, starts_with_any
+from harmonia.functions.rules import classify, one_of, recode, starts_with_any
 
 # --- experience -------------------------------------------------------------
 
@@ -215,7 +215,7 @@ def os_from_label(c: Column, year: int) -> Column:
     to 'Others'; 2018-2019 leave unknown answers NULL.
     """
     if year == 2020:
-        rules = [(label, c.isin(inputs)) for label, inputs in OS_EXACT_LABELS]
+        rules = [(label, one_of(c, inputs)) for label, inputs in OS_EXACT_LABELS]
         rules.append((None, c == F.lit("NA")))
         return classify(c, rules, otherwise="Others")
     return recode(c, OS_EXACT_LABELS)

@@ -26,6 +26,11 @@ def _finish(expr, c: Column, otherwise) -> Column:
     return expr.otherwise(F.lit(otherwise))
 
 
+def one_of(c: Column, values) -> Column:
+    """``c IN (values)`` with the values passed as one array literal (a single call to build)."""
+    return F.array_contains(F.lit(list(values)), c)
+
+
 def recode(c: Column, table: Sequence[tuple[str | None, Iterable[str]]], otherwise=None) -> Column:
     """Exact, case-sensitive lookup: ``label`` for any value in ``inputs``.
 
@@ -34,7 +39,7 @@ def recode(c: Column, table: Sequence[tuple[str | None, Iterable[str]]], otherwi
     """
     expr = None
     for label, inputs in table:
-        cond = c.isin(list(inputs))
+        cond = one_of(c, inputs)
         value = F.lit(label).cast("string")
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return _finish(expr, c, otherwise)
