@@ -30,13 +30,14 @@ class Layout:
     they read are computed on the file's header row (``names``).
     """
 
-    def __init__(self) -> None:
+    def __init__(self, prefix: str = "_pos") -> None:
         self.exprs: dict[str, Column] = {}
         self._keys: dict[tuple, str] = {}
+        self._prefix = prefix
 
     def _position(self, key: tuple, expr: Column) -> Column:
         if key not in self._keys:
-            alias = f"_pos{len(self._keys)}"
+            alias = f"{self._prefix}{len(self._keys)}"
             self._keys[key] = alias
             self.exprs[alias] = expr
         return F.col(self._keys[key])
@@ -289,3 +290,34 @@ def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool
     out = [F.lit(year).cast("int").alias("year")]
     out += [cols.get(c, F.lit(None)).cast("string").alias(c) for c in ANSWER_COLUMNS]
     return rows.select("file_path", "record_no", *out)
+
+
+def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool = False) -> DataFrame:
+    """Conform several editions' data records in one pass.
+
+    Every file's header gets the positions its own edition's spec needs (one
+    set of columns per edition, NULL for files of other editions), the data
+    records are joined with them once, and each canonical column is one
+    ``CASE`` on the edition.  The records are scanned and parsed once,
+    however many editions they hold.
+    """
+    years = [y for y in years if y in EDITIONS]
+    layouts, specs = {}, {}
+    for year in years:
+        layouts[year] = Layout(prefix=f"_y{year}_")
+        specs[year] = EDITIONS[year](layouts[year], corrected)
+    is_year = F.col("year")
+    per_file = headers.filter(is_year.isin(years)).select(
+        "file_path",
+        *[F.when(is_year == year, expr).alias(alias)
+          for year in years for alias, expr in layouts[year].exprs.items()],
+    )
+    rows = join_small(values.filter(is_year.isin(years)), per_file, "file_path")
+    out = []
+    for c in ANSWER_COLUMNS:
+        expr = None
+        for year in years:
+            value = specs[year].get(c, F.lit(None)).cast("string")
+            expr = F.when(is_year == year, value) if expr is None else expr.when(is_year == year, value)
+        out.append(expr.alias(c))
+    return rows.select("file_path", "record_no", is_year.cast("int").alias("year"), *out)

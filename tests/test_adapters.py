@@ -319,3 +319,16 @@ def test_adapter_matches_rules(spark, exports, year):
     assert set(got) == set(expected)
     bad = [(k, c, got[k][c], expected[k][c]) for k in expected for c in ANSWERS if got[k][c] != expected[k][c]]
     assert not bad, bad[:5]
+
+
+def test_single_pass_equals_per_edition_adapters(spark):
+    from harmonia.plans.acquire_jobs import conform_records
+
+    records = spark.read.parquet(f"{data_dir('odd')}/export_records.parquet")
+    together = conform_records(records)
+    apart = None
+    for year in range(2011, 2025):
+        part = exports_jobs.adapt_export_year(records, year)
+        apart = part if apart is None else apart.unionByName(part)
+    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
+    assert together._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
