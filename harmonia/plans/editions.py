@@ -26,53 +26,65 @@ UNNAMED = r"^_c[0-9]+$"
 class Layout:
     """Collects per-file header positions an edition spec asks for.
 
-    Methods return Columns over a data record's ``values``; the positions
-    they read are computed on the file's header row (``names``).
+    Methods return Columns over a data record's ``values``.  The positions
+    they read are computed once per file on its header row (``names``) and
+    carried to the records as one array column, ``_layout``, so the record
+    side stays narrow however many positions a spec needs.
     """
 
-    def __init__(self, prefix: str = "_pos") -> None:
-        self.exprs: dict[str, Column] = {}
-        self._keys: dict[tuple, str] = {}
-        self._prefix = prefix
+    COLUMN = "_layout"
+
+    def __init__(self) -> None:
+        self.exprs: list[Column] = []
+        self._keys: dict[tuple, int] = {}
+
+    def header_array(self) -> Column:
+        """The header-side array of all requested positions (1-based, 0 when absent)."""
+        if not self.exprs:
+            return F.array().cast("array<bigint>")
+        return F.array(*[e.cast("bigint") for e in self.exprs])
 
     def _position(self, key: tuple, expr: Column) -> Column:
         if key not in self._keys:
-            alias = f"{self._prefix}{len(self._keys)}"
-            self._keys[key] = alias
-            self.exprs[alias] = expr
-        return F.col(self._keys[key])
+            self._keys[key] = len(self.exprs)
+            self.exprs.append(expr)
+        return F.get(F.col(self.COLUMN), F.lit(self._keys[key]))
 
     @staticmethod
     def _value(position: Column) -> Column:
         return F.get(F.col("values"), position - 1)
 
+    @staticmethod
+    def _named_at(name: str) -> Column:
+        return F.array_position(F.col("names"), name)
+
+    @staticmethod
+    def _prefix_at(prefix: str) -> Column:
+        return F.array_position(F.transform(F.col("names"), lambda n: n.startswith(prefix)), True)
+
     def named(self, name: str) -> Column:
         """Value of the column with exactly this name (NULL if the header lacks it)."""
-        return self._value(self._position(("named", name), F.array_position(F.col("names"), name)))
-
-    def _prefix_position(self, prefix: str) -> Column:
-        flags = F.transform(F.col("names"), lambda n: n.startswith(prefix))
-        return self._position(("prefix", prefix), F.array_position(flags, True))
+        return self._value(self._position(("named", name), self._named_at(name)))
 
     def prefixed(self, prefix: str) -> Column:
         """Value of the first column whose name starts with ``prefix``."""
-        return self._value(self._prefix_position(prefix))
+        return self._value(self._position(("prefix", prefix), self._prefix_at(prefix)))
 
     def block(self, prefix: str) -> Column:
         """Values of a checkbox block: the column named ``prefix...`` and the ``_c`` columns after it."""
-        start = self._prefix_position(prefix)
         names = F.col("names")
-        start_name = self._keys[("prefix", prefix)]
-        after = F.slice(names, F.col(start_name) + 1, F.greatest(F.size(names), F.lit(1)))
+        first = self._prefix_at(prefix)
+        after = F.slice(names, first + 1, F.greatest(F.size(names), F.lit(1)))
         stop = F.array_position(F.transform(after, lambda n: ~n.rlike(UNNAMED)), True)
-        length = F.when(stop == 0, F.size(names) - F.col(start_name) + 1).otherwise(stop)
-        length_col = self._position(("block_len", prefix), length)
-        return F.when(start > 0, F.slice(F.col("values"), start, length_col))
+        width = F.when(stop == 0, F.size(names) - first + 1).otherwise(stop)
+        start = self._position(("prefix", prefix), first)
+        length = self._position(("block_len", prefix), width)
+        return F.when(start > 0, F.slice(F.col("values"), start, length))
 
     def span(self, first: str, last: str) -> Column:
         """Values from the column named ``first`` to the column named ``last``, inclusive."""
-        lo = self._position(("named", first), F.array_position(F.col("names"), first))
-        hi = self._position(("named", last), F.array_position(F.col("names"), last))
+        lo = self._position(("named", first), self._named_at(first))
+        hi = self._position(("named", last), self._named_at(last))
         return F.when((lo > 0) & (hi >= lo), F.slice(F.col("values"), lo, hi - lo + 1))
 
 
@@ -284,7 +296,7 @@ def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool
     layout = Layout()
     cols = EDITIONS[year](layout, corrected)
     per_file = headers.filter(F.col("year") == year).select(
-        "file_path", *[expr.alias(alias) for alias, expr in layout.exprs.items()]
+        "file_path", layout.header_array().alias(Layout.COLUMN)
     )
     rows = join_small(values.filter(F.col("year") == year), per_file, "file_path")
     out = [F.lit(year).cast("int").alias("year")]
@@ -295,8 +307,8 @@ def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool
 def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool = False) -> DataFrame:
     """Conform several editions' data records in one pass.
 
-    Every file's header gets the positions its own edition's spec needs (one
-    set of columns per edition, NULL for files of other editions), the data
+    Every file's header gets the positions its own edition's spec needs (an
+    array laid out by that edition's spec), the data
     records are joined with them once, and each canonical column is one
     ``CASE`` on the edition.  The records are scanned and parsed once,
     however many editions they hold.
@@ -304,14 +316,14 @@ def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool =
     years = [y for y in years if y in EDITIONS]
     layouts, specs = {}, {}
     for year in years:
-        layouts[year] = Layout(prefix=f"_y{year}_")
+        layouts[year] = Layout()
         specs[year] = EDITIONS[year](layouts[year], corrected)
     is_year = F.col("year")
-    per_file = headers.filter(is_year.isin(years)).select(
-        "file_path",
-        *[F.when(is_year == year, expr).alias(alias)
-          for year in years for alias, expr in layouts[year].exprs.items()],
-    )
+    layout = None
+    for year in years:
+        branch = layouts[year].header_array()
+        layout = F.when(is_year == year, branch) if layout is None else layout.when(is_year == year, branch)
+    per_file = headers.filter(is_year.isin(years)).select("file_path", layout.alias(Layout.COLUMN))
     rows = join_small(values.filter(is_year.isin(years)), per_file, "file_path")
     out = []
     for c in ANSWER_COLUMNS:
