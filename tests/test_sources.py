@@ -98,3 +98,24 @@ def test_download_anchors_and_catalog(spark):
     catalog = {r.year: (r.url, r.landing_path, r.page_id) for r in P.link_catalog(P.download_anchors(pages)).collect()}
     assert catalog["2019"] == ("https://h.example.org/g/s-2019-new.zip?x=1", "raw/s-2019-new.zip", 2)
     assert catalog["unknown"][1] == "raw/latest.zip"
+
+
+def test_raw_csv_reader_and_union_by_name(spark, tmp_path: Path):
+    from harmonia.operators.frames import combine_years
+    from harmonia.sources.tables import load_years, read_raw_csv
+
+    path = tmp_path / "2019.csv"
+    path.write_text("Country,Age,Age\nChile,31,x\n,NA,y\n")
+    df = read_raw_csv(spark, str(path))
+    assert df.columns == ["Country", "Age1", "Age2"]  # repeated names get their position
+    assert [r.Country for r in df.collect()] == ["Chile", None]
+
+    root = tmp_path / "tables"
+    spark.createDataFrame([(1, "a")], "year int, country string").write.parquet(str(root / "2011_survey"))
+    spark.createDataFrame([(2, "b", "x")], "year int, country string, sex string").write.parquet(
+        str(root / "2013_survey"))
+    loaded = load_years(spark, str(root), 2011, 2013)
+    assert [y for y, _ in loaded] == [2011, 2013]  # 2012 is missing and skipped
+    rows = {r.survey_year: r for r in combine_years(loaded).collect()}
+    assert rows[2011].sex is None and rows[2013].sex == "x"
+    assert combine_years([]) is None
