@@ -70,8 +70,9 @@ def test_distinct_estimates_within_bound(spark):
         assert abs(estimate - exact) <= 0.05 * exact + 1, (year, column, estimate, exact)
 
 
-def test_largest_members_on_landed_archives(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_largest_members_on_landed_archives(spark, table_set):
+    folder = data_dir(table_set)
     pdf = pd.read_parquet(f"{folder}/survey_archives.parquet")
     want = {}
     for r in pdf.itertuples():
@@ -88,3 +89,10 @@ def test_largest_members_on_landed_archives(spark):
     assert set(got) == set(want)
     for path, (size, digests, count) in want.items():
         assert got[path].member_bytes == size and got[path].member_md5 in digests and got[path].candidates == count
+    scanned = {r.path: (r.file_name, r.year) for r in acquire_jobs.scan_archives_job(spark, folder).collect()}
+    for r in pdf.itertuples():
+        if r.path.endswith(".zip"):
+            name = r.path.rsplit("/", 1)[-1]
+            m = re.search(r"20\d\d", name)
+            assert scanned[r.path] == (name, m.group(0) if m else "unknown")
+    assert len(scanned) == sum(p.endswith(".zip") for p in pdf.path)
