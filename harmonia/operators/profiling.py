@@ -72,15 +72,8 @@ def preview_year_rows(responses: DataFrame, n: int = 20) -> DataFrame:
     return picked.select("response_no", *CANONICAL_COLUMNS)
 
 
-def repeated_submissions(responses: DataFrame) -> DataFrame:
-    """Responses whose twelve answers equal those of the previous response of the same edition.
-
-    The previous response is the one with the next smaller ``response_no``
-    in the edition.  Rows are numbered within each edition block-wise (see
-    :mod:`harmonia.operators.identity`) and paired with their predecessor
-    by an equi-join on ``(year, n)``, so no edition is ranked in one task.
-    NULL answers compare equal to NULL.
-    """
+def _with_previous(responses: DataFrame) -> DataFrame:
+    """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response)."""
     from harmonia.operators.identity import number_rows
 
     numbered = number_rows(responses.select("response_no", *CANONICAL_COLUMNS))
@@ -92,4 +85,22 @@ def repeated_submissions(responses: DataFrame) -> DataFrame:
     for c in ANSWER_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         same = eq if same is None else same & eq
-    return numbered.join(prev, ["year", "n"]).filter(same).select("response_no", "year", "previous_response_no")
+    joined = numbered.join(prev, ["year", "n"], "left")
+    return joined.withColumn("_same", F.coalesce(same & F.col("previous_response_no").isNotNull(), F.lit(False)))
+
+
+def first_submissions(responses: DataFrame) -> DataFrame:
+    """Responses that do not repeat the previous response of their edition (canonical columns)."""
+    return _with_previous(responses).filter(~F.col("_same")).select("response_no", *CANONICAL_COLUMNS)
+
+
+def repeated_submissions(responses: DataFrame) -> DataFrame:
+    """Responses whose twelve answers equal those of the previous response of the same edition.
+
+    The previous response is the one with the next smaller ``response_no``
+    in the edition.  Rows are numbered within each edition block-wise (see
+    :mod:`harmonia.operators.identity`) and paired with their predecessor
+    by an equi-join on ``(year, n)``, so no edition is ranked in one task.
+    NULL answers compare equal to NULL.
+    """
+    return _with_previous(responses).filter(F.col("_same")).select("response_no", "year", "previous_response_no")

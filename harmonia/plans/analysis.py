@@ -132,3 +132,9 @@ def forecast_language_share_job(spark: SparkSession, tables_dir: str) -> DataFra
 def repeated_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses repeating the previous response of the same edition (duplicate submissions)."""
     return profiling.repeated_submissions(responses(spark, tables_dir))
+
+
+def deduplicated_language_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly language-users mart with repeated submissions left out (each submission counted once)."""
+    firsts = profiling.first_submissions(responses(spark, tables_dir))
+    return marts.order_mart(marts.language_totals(firsts, "used", "total_user"), "total_user")
