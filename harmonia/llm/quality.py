@@ -183,7 +183,8 @@ def judge_quality(
     results = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean"
     names = [part.split()[0] for part in results.split(", ")]
     carried = [c for c in documents.columns if c != text and c not in names]
-    ordered = order_rules(documents.select(text).limit(sample_rows).toArrow().to_batches(), rules, text)
+    sample = pa.array([row[0] for row in documents.select(text).take(sample_rows)], pa.string())
+    ordered = order_rules([pa.RecordBatch.from_arrays([sample], names=[text])], rules, text)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in W.blocks(batches, text):
