@@ -136,9 +136,8 @@ def _find_candidates(table: np.ndarray, spans: list[int]):
             else:
                 hits = pa.array([], pa.struct([("span", pa.int32()), ("shingle", pa.int64()), ("at", pa.int64()), ("windows", pa.list_(pa.int64()))]))
                 cuts = np.zeros(len(texts) + 1)
-            data_hash = W.hash_spans(texts.data, texts.offsets[:-1], texts.offsets[1:])
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("doc_id"), pa.array(data_hash.view(np.int64)), pa.array(np.diff(words.first).astype(np.int64)),
+                [texts.rows.column("doc_id"), texts.rows.column("text_key"), pa.array(np.diff(words.first).astype(np.int64)),
                  pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), hits)],
                 names=["doc_id", "text_key", "n_words", "hits"],
             )
@@ -147,16 +146,17 @@ def _find_candidates(table: np.ndarray, spans: list[int]):
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, items, contaminated`` for every row of ``documents``.
+    """``doc_id, text_key, n_words, n_hit, n_items, items, contaminated`` for every row of ``documents``.
 
     ``documents`` has ``doc_id, text`` and ``benchmark`` ``item_id, text``.  A
     window is ``length`` consecutive words of an item; an item with fewer words
     is one window, one without words has none.  ``n_hit`` counts the document's
     words inside any occurrence of a window and ``items`` holds the sorted ids,
     as text, of the items with such windows.  Null texts have no words.  Words
-    are compared by 64-bit hashes.
+    are compared by 64-bit hashes.  ``text_key`` is the text's hash and tells rows
+    that repeat an id apart.
     """
-    docs = documents.select("doc_id", "text")
+    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
     windows = settled(benchmark.filter("item_id is not null").select("item_id", "text").mapInArrow(
@@ -178,15 +178,19 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, length: int =
     sure = sure.select("doc_id", "text_key", F.col("item_id").cast("string").alias("item_id"), (F.col("at") - F.col("offset")).alias("start"), "span")
 
     document = ["doc_id", "text_key"]
-    places = sure.groupBy(*document, "start").agg(F.max("span").alias("span"))
+    places = sure.groupBy(*document, "start").agg(F.max("span").alias("span"), F.collect_set("item_id").alias("items"))
     earlier = Window.partitionBy(*document).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("span")
     fresh = end - F.greatest(F.col("start"), F.least(end, F.coalesce(F.max(end).over(earlier), F.lit(0))))
-    words = places.select(*document, fresh.alias("fresh")).groupBy(*document).agg(F.sum("fresh").alias("n_hit"))
-    items = sure.groupBy(*document).agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    per_document = words.join(items, document)
-    return found.drop("hits").join(per_document, document, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+    per_document = (
+        places.select(*document, fresh.alias("fresh"), "items").groupBy(*document)
+        .agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        .withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
+    )
+    # Rows without an id have places too, hence the null-safe comparison.
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    return found.drop("hits").join(per_document, same, "left").select(
+        "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"),
@@ -195,5 +199,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, length: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = LENGTH) -> DataFrame:
     """``documents`` without those that contain a window of a benchmark item."""
-    found = benchmark_overlap(documents, benchmark, length).filter("contaminated").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    gone = benchmark_overlap(documents, benchmark, length).filter("contaminated").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key"))
+    return documents.join(gone, same, "left_anti")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from harmonia.llm.decontaminate import benchmark_overlap
 from harmonia.llm.language import identify_language, learn_languages
 from harmonia.llm.licenses import scan_licenses
+from harmonia.llm.likelihood import score_likelihood
 from harmonia.llm.neardup import near_duplicate_groups
 from harmonia.llm.packed import read_packed, write_packed
 from harmonia.llm.pieces import encode_pieces
 from harmonia.llm.quality import judge_quality
 from harmonia.llm.reputation import judge_urls
 from harmonia.llm.storage import shared_folder
+from harmonia.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,13 @@ def _fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity; learned from the labels of documents that are not held out."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", _fold(3).alias("held_out"))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~_fold(3))
+    return score_toxicity(documents, learn_toxicity(documents.filter("not held_out"), labels))
+
+
 def pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece model and decode it again; digests of both."""
     return encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), with_ids=False)
@@ -41,6 +50,11 @@ def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")}).drop("spans")
 
 
+def likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from those that are not held out."""
+    return score_likelihood(_table(spark, tables_dir, "documents").select("doc_id", "text", _fold(5).alias("held_out")))
+
+
 def packed_ids_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every document's token ids bit-packed in order of doc_id, and read places and checksums back."""
     path = out_dir or f"{shared_folder(spark)}/token-ids-{uuid.uuid4().hex}"
@@ -62,7 +76,7 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose five-word shingles overlap by 85 % or more and mark the one to keep."""
-    return near_duplicate_groups(_table(spark, tables_dir, "documents"), threshold=85)
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"), threshold=85).drop("text_key")
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

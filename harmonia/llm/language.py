@@ -2,8 +2,9 @@
 
 A text is a TF-IDF vector of hashed three-byte n-grams of its lower-cased words,
 of length 1.  The vectors of a language's sample are clustered, and a text gets
-the language of the centroid with the highest cosine.  A text farther from every
-centroid than texts of its length ever are is rejected.
+the language of the centroid with the highest cosine.  A text much farther from
+every centroid than texts with as many different n-grams ever are is rejected; one
+with few n-grams tells too little, and is rejected only if it shares none.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ CENTROIDS = 4
 #: Labelled texts per language that the centroids are learned from (about; chosen by a hash of the text).
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
-#: A text is rejected below this share of the lowest cosine that the sample shows for its length.
+#: A text is rejected below this share of the lowest cosine that the sample shows for its number of different n-grams.
 REJECT_BELOW = 0.5
+#: Texts with fewer different n-grams than this are rejected only at cosine 0.
+TELLING = 32
 
 _BYTE = np.arange(256)
 _LETTER = ((_BYTE >= 97) & (_BYTE <= 122)) | (_BYTE >= 128)
@@ -55,8 +58,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _length_class(counts: np.ndarray) -> np.ndarray:
-    return np.log2(counts.sum(1) + 1).astype(int).clip(0, 31)
+def _variety(counts: np.ndarray) -> np.ndarray:
+    """Binary order of magnitude of the number of different n-grams."""
+    return np.log2((counts > 0).sum(1) + 1).astype(int)
 
 
 @dataclass
@@ -75,7 +79,7 @@ class LanguageModel:
         near = _unit(np.log1p(counts).astype(np.float32) * self.weights) @ self.centroids.T
         best = near.argmax(1)
         score = near[np.arange(len(counts)), best].clip(0, 1).astype(float)
-        return [self.languages[i] for i in best], score, score < self.floors[_length_class(counts)]
+        return [self.languages[i] for i in best], score, score <= self.floors[_variety(counts)]
 
 
 def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -100,13 +104,13 @@ def fit_centroids(languages: list[str], counts: np.ndarray, k: int = CENTROIDS)
         found = cluster(rows[label == name], k)
         names += [name] * len(found)
         centres.append(found)
-    model = LanguageModel(weights, names, np.concatenate(centres), np.zeros(32))
+    model = LanguageModel(weights, names, np.concatenate(centres), np.zeros(DIMENSIONS.bit_length() + 1))
     if names:
         _, score, _ = model.predict(counts)
-        length, lowest = _length_class(counts), 0.0
-        for i in range(32):
-            if (length == i).any():
-                lowest = float(score[length == i].min())
+        variety, lowest = _variety(counts), 0.0
+        for i in range(TELLING.bit_length() - 1, len(model.floors)):
+            if (variety == i).any():
+                lowest = float(score[variety == i].min())
             model.floors[i] = REJECT_BELOW * lowest
     return model
 
@@ -140,6 +144,16 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     return fit_centroids([languages[i] for i in order], np.array([counts[i] for i in order]).reshape(-1, DIMENSIONS).astype(np.int64))
 
 
+def _identify(texts: W.Texts, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and rejection of each document of a block; texts without any letter have no language."""
+    names, score, rejected = model.predict(ngram_counts(texts))
+    letters = np.concatenate([[0], np.cumsum((texts.data | 0x20) - 97 < 26)])
+    for i in np.flatnonzero(letters[texts.offsets[1:]] == letters[texts.offsets[:-1]]):
+        if not any(map(str.isalpha, texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes().decode("utf-8", "replace"))):
+            names[i], score[i], rejected[i] = UNKNOWN, 0.0, True
+    return names, score, rejected
+
+
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` without its text, with ``lang_pred, score, rejected`` added.
 
@@ -151,12 +165,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in W.blocks(batches, rows=256):
-            counts = ngram_counts(texts)
-            names, score, rejected = model.predict(counts)
-            ascii_letters = np.add.reduceat(np.append((texts.data | 0x20) - 97 < 26, False), texts.offsets[:-1]) * (np.diff(texts.offsets) > 0)
-            for i in np.flatnonzero(ascii_letters == 0):
-                if not any(map(str.isalpha, texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes().decode("utf-8", "replace"))):
-                    names[i], score[i], rejected[i] = UNKNOWN, 0.0, True
+            names, score, rejected = _identify(texts, model)
             yield pa.RecordBatch.from_arrays(
                 [*(texts.rows.column(c) for c in carried), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                 names=[*carried, *added],
@@ -165,3 +174,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     kinds = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carried]
     schema = ", ".join([*kinds, "lang_pred string, score double, rejected boolean"])
     return documents.select(*(F.col(f"`{c}`") for c in carried), "text").mapInArrow(identify, schema)
+
+
+def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``documents`` without those whose text is rejected."""
+    return W.keep_documents(documents, lambda texts: ~_identify(texts, model)[2], rows=256)

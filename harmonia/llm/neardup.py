@@ -195,17 +195,18 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: int = 85) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``documents`` (columns ``doc_id, text``).
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``documents`` (columns ``doc_id, text``).
 
     Documents are linked when 100 * shared shingles >= ``threshold`` * shingles
     of both together; ``component_id`` is the smallest id reached over links and
     ``kept`` marks the document that bears it.  Documents without words, and
     rows without an id, are linked with nothing; the latter have no component
-    and are kept.  Rows that repeat an id count as one document.
+    and are kept.  Rows that repeat an id are judged each by its own text, which
+    ``text_key``, the text's 64-bit hash, tells apart.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = settled(texts.mapInArrow(
-        _sketch("text", ["doc_id"]), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary"
+        _sketch("text", ["doc_id", "text_key"]), "doc_id bigint, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary"
     ))
     real = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = settled(real.groupBy("set_a", "set_b", "n_shingles").agg(
@@ -241,12 +242,18 @@ def near_duplicate_groups(documents: DataFrame, threshold: int = 85) -> DataFram
     found = sketches.join(named, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
-    """``documents`` with one document left of each group of near duplicates, the one with the smallest id."""
-    gone = near_duplicate_groups(documents, threshold).filter("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti")
+    """``documents`` with one document left of each group of near duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text one is left.
+    """
+    gone = near_duplicate_groups(documents, threshold).filter("not kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")
+    ).distinct()
+    same = (F.col("doc_id").cast("bigint") == F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key"))
+    return documents.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])

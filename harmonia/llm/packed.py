@@ -82,7 +82,7 @@ class WordEncoder:
         """The ids of each text as little-endian 32-bit integers."""
         split = [text.split() for text in texts]
         seen = self._seen
-        new = [word for word in set().union(*split) if word not in seen]
+        new = list(set().union(*split).difference(seen))
         if len(seen) + len(new) > REMEMBERED:
             seen.clear()
             new = list(set().union(*split))
@@ -91,7 +91,7 @@ class WordEncoder:
             found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
             for word, encoding in zip(part, found, strict=True):
                 seen[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join([seen[word] for word in text]) for text in split]
+        return [b"".join(map(seen.__getitem__, text)) for text in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -148,10 +148,10 @@ def read_packed(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     """
     blocks = spark.read.schema(_BLOCK).parquet(path)
     # One row for each written partition, however many documents there are.
-    parts = blocks.select("part", F.size("doc_ids").alias("n"), F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("ids")) \
-        .groupBy("part").agg(F.sum("ids").alias("ids"))
+    in_block = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    parts = blocks.groupBy("part").agg(F.sum(in_block).alias("ids"))
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    placed = blocks.join(parts.select("part", F.coalesce(before, F.lit(0)).alias("before")), "part")
+    placed = blocks.join(F.broadcast(parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))), "part")
     names = ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

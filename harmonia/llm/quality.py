@@ -171,6 +171,11 @@ def order_rules(sample: list[pa.RecordBatch], rules: tuple[Rule, ...] = RULES, t
     return tuple(sorted(rules, key=worth, reverse=True))
 
 
+def _sample(documents: DataFrame, text: str, rows: int) -> list[pa.RecordBatch]:
+    found = pa.array([row[0] for row in documents.select(text).take(rows)], pa.string())
+    return [pa.RecordBatch.from_arrays([found], names=[text])]
+
+
 def judge_quality(
     documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
@@ -183,8 +188,7 @@ def judge_quality(
     results = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean"
     names = [part.split()[0] for part in results.split(", ")]
     carried = [c for c in documents.columns if c != text and c not in names]
-    sample = pa.array([row[0] for row in documents.select(text).take(sample_rows)], pa.string())
-    ordered = order_rules([pa.RecordBatch.from_arrays([sample], names=[text])], rules, text)
+    ordered = order_rules(_sample(documents, text, sample_rows), rules, text)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in W.blocks(batches, text):
@@ -196,3 +200,9 @@ def judge_quality(
 
     kinds = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carried]
     return documents.select(*(F.col(f"`{c}`") for c in carried), text).mapInArrow(judge, ", ".join([*kinds, results]))
+
+
+def drop_low_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``documents`` without those that fail the base checks or a rule."""
+    ordered = order_rules(_sample(documents, "text", sample_rows), rules)
+    return W.keep_documents(documents, lambda texts: cascade(texts, measures(texts), ordered))

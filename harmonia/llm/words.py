@@ -7,11 +7,12 @@ A batch is cut into blocks of whole documents (``blocks``) to bound memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 4 << 20
 HASH_BYTES = 1 << 20
@@ -161,3 +162,13 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         total *= _BASE
         total += hashes[k : k + n]
     return mix(total)
+
+
+def keep_documents(documents: DataFrame, keeps: Callable[[Texts], np.ndarray], rows: int = 4096) -> DataFrame:
+    """The rows of ``documents``, with all their columns, for which ``keeps`` gives true; it judges block by block."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in blocks(batches, rows=rows):
+            yield texts.rows.filter(pa.array(keeps(texts), pa.bool_()))
+
+    return documents.mapInArrow(chosen, documents.schema)
