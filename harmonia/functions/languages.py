@@ -40,10 +40,6 @@ LANGUAGES: tuple[Language, ...] = (
     Language("elixir", "Elixir", ("elixir",)),
 )
 
-# White space stripped and collapsed in language lists: space, tab, line feed,
-# vertical tab, form feed and carriage return.
-WHITESPACE = " \t\n\x0b\f\r"
-
 USED_PREFIX = "prog_language_used_"
 WANTED_PREFIX = "prog_language_interested_"
 
@@ -59,16 +55,16 @@ def language(suffix: str) -> Language:
 def standardize_list(c: Column) -> Column:
     """Standardise a language-list answer.
 
-    Strip outer white space, lower-case, turn ``,`` and ``/`` into ``;``,
+    Strip outer white space (no-break and other Unicode spaces too), lower-case, turn ``,`` and ``/`` into ``;``,
     collapse runs of ``;``, then collapse runs of white space into one
     space.  Spaces next to ``;`` are kept, so ``'Python, SQL'`` becomes
     ``'python; sql'``.  NULL stays NULL and ``''`` stays ``''``.
     """
-    s = F.trim(c, F.lit(WHITESPACE))
+    s = F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
     s = F.lower(s)
     s = F.translate(s, ",/", ";;")
     s = F.regexp_replace(s, r";;+", ";")
-    return F.regexp_replace(s, r"[ \t\n\x0B\f\r]{2,}|[\t\n\x0B\f\r]", " ")
+    return F.regexp_replace(s, r"(?U)\s+", " ")
 
 
 def list_tokens(std: Column, corrected: bool = False) -> Column:

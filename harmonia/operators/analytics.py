@@ -71,6 +71,24 @@ def language_users_by_country_year(responses: DataFrame) -> DataFrame:
     return long.filter(F.col("users") > 0)
 
 
+def pay_gap(responses: DataFrame) -> DataFrame:
+    """Pay bands of each normalised sex within each stored experience band and edition, with their shares."""
+    counts = cross_tab(responses, ["sex", "annual_compensation_usd"], ["experience_years"])
+    return with_share(counts, ["year", "experience_years", "sex"])
+
+
+def pay_mix_by_language(responses: DataFrame) -> DataFrame:
+    """Pay bands among the users of each language per edition, with their shares; a response counts for each language."""
+    pay = "annual_compensation_usd"
+    base = responses.select("year", NORMALIZERS[pay](F.col(pay)).alias(pay), marts.USED_SOURCE, marts.WANTED_SOURCE)
+    flags = marts.language_flags(base, "used", ["year", pay])
+    wide = flags.groupBy("year", pay).agg(
+        *[F.count_if(F.col(USED_PREFIX + lang.suffix) == 1).alias(lang.label) for lang in LANGUAGES]
+    )
+    counts = wide.unpivot(["year", pay], _label_columns(), "language", "responses").filter("responses > 0")
+    return with_share(counts, ["year", "language"]).select("year", "language", pay, "responses", "share")
+
+
 def top_languages_by_country(responses: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most used languages per country and edition (ties by label)."""
     users = language_users_by_country_year(responses).filter(F.col("country").isNotNull())

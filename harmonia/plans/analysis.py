@@ -82,6 +82,17 @@ def pay_band_by_experience_job(spark: SparkSession, tables_dir: str) -> DataFram
         "year", "experience_years", "annual_compensation_usd", "responses")
 
 
+def pay_gap_by_sex_and_experience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay bands by sex at equal experience, per edition."""
+    return A.pay_gap(responses(spark, tables_dir)).select(
+        "year", "experience_years", "sex", "annual_compensation_usd", "responses", "share")
+
+
+def pay_band_mix_by_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay bands among the users of each language, per edition."""
+    return A.pay_mix_by_language(responses(spark, tables_dir))
+
+
 def language_users_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users of each language per country and edition."""
     return A.language_users_by_country_year(responses(spark, tables_dir))

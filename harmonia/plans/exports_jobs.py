@@ -121,8 +121,9 @@ def ingest_exports(
 
     Records are parsed once and staged as a table partitioned by year, so
     each edition's adapter reads only its own partition.  A missing or
-    failing edition is reported and never stops the others; a failed
-    edition leaves its previously stored table untouched.
+    failing edition is reported and never stops the others.  An edition
+    fails too when a file's header lacks a column that its answers come
+    from.  A failed edition leaves its previously stored table untouched.
     """
     stage_path = staging_path(spark, "export_values", out_dir)
     X.data_values(records, (start, end)).write.mode("overwrite").partitionBy("year").parquet(stage_path)
@@ -131,12 +132,17 @@ def ingest_exports(
     staged = spark.read.parquet(stage_path)
     headers = spark.read.parquet(headers_path)
     present = {r["year"] for r in headers.select("year").distinct().collect() if r["year"] is not None}
+    incomplete = {r["year"] for r in X.header_check(records).filter("not ok").select("year").distinct().collect()}
 
     status = []
     for year in range(start, end + 1):
         if year not in present:
             status.append((year, "missing", 0))
             continue
+        if year in incomplete:
+            log.warning("edition %s failed: a header lacks needed columns", year)
+            status.append((year, "failed", 0))
+            continue
         try:
             adapted = adapt_year(staged, headers, year)
             stored = publish(spark, adapted, f"{year}_survey", out_dir)

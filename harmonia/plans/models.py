@@ -6,7 +6,10 @@ the fact table, the language marts and the daily model rebuild.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,7 @@ from harmonia.operators import marts
 from harmonia.operators.frames import filter_years, unified_responses
 from harmonia.operators.identity import with_respondent_ids
 from harmonia.schema import CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR
-from harmonia.sources.tables import load_table, publish, table_path, write_partitioned, write_table
+from harmonia.sources.tables import load_table, output_root, publish, table_path, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -236,7 +239,6 @@ def build_models(
     fact.createOrReplaceTempView("fact")
 
     used, wanted = marts_from_fact(fact)
-    _record_source(spark, yearly, out_dir)
     counts = {"unified": unified.count(), "fact": fact.count()}
     for name, mart in (("language_users", used), ("language_interest", wanted)):
         path = table_path(spark, name, out_dir)
@@ -247,27 +249,48 @@ def build_models(
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "model string, rows bigint")
 
 
-def _source_of(df: DataFrame) -> str:
-    """The input files a plan reads, as one text; identifies what stored models were built from."""
-    return "\n".join(sorted(df.inputFiles()))
+def _versions(spark: SparkSession, tables_dir: str) -> str:
+    """Where the versions of the models of one input folder are kept when the caller names no place."""
+    return f"{output_root(spark)}/models-{hashlib.sha1(tables_dir.encode('utf-8')).hexdigest()[:12]}"
 
 
-def _record_source(spark: SparkSession, yearly: DataFrame, out_dir: str | None) -> None:
-    marker = spark.createDataFrame([(_source_of(yearly),)], "source string")
-    write_table(marker, table_path(spark, "_models_source", out_dir))
+def _build_version(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Build the models in a new folder and list it as complete; its path and the row counts.
+
+    Runs that overlap never replace files that another one reads.
+    """
+    versions, name = _versions(spark, tables_dir), uuid.uuid4().hex
+    counts = build_models(spark, responses(spark, tables_dir), f"{versions}/{name}")
+    done = spark.createDataFrame([(time.time_ns(), name)], "finished bigint, version string")
+    write_table(done, f"{versions}/complete-{name}")
+    return f"{versions}/{name}", counts
 
 
-def _built_from(spark: SparkSession, yearly: DataFrame, out_dir: str | None) -> bool:
+def _latest_version(spark: SparkSession, tables_dir: str) -> str | None:
+    versions = _versions(spark, tables_dir)
     try:
-        stored = spark.read.parquet(table_path(spark, "_models_source", out_dir)).first()
+        last = spark.read.parquet(f"{versions}/complete-*").orderBy(F.desc("finished")).first()
     except AnalysisException:
-        return False
-    return stored is not None and stored["source"] == _source_of(yearly)
+        return None
+    return f"{versions}/{last['version']}" if last else None
 
 
 def build_survey_models_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily full rebuild of unified, fact and both language marts from the yearly tables."""
-    return build_models(spark, responses(spark, tables_dir), out_dir)
+    """Daily full rebuild of unified, fact and both language marts from the yearly tables.
+
+    Without ``out_dir`` each run stores a new version below the output root.
+    """
+    if out_dir:
+        return build_models(spark, responses(spark, tables_dir), out_dir)
+    return _build_version(spark, tables_dir)[1]
+
+
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def reload_single_year_job(
@@ -277,12 +300,13 @@ def reload_single_year_job(
 
     Only partition ``year`` of the stored fact and of both marts is
     rewritten (dynamic partition overwrite); other editions stay untouched.
-    When no fact has been stored yet, or the stored models were built from
-    other input files, a full rebuild is run first.
+    Without ``out_dir`` the latest complete version is changed.  When no models
+    have been stored yet, a full build is run first.
     """
-    fact_path = table_path(spark, "fact", out_dir)
-    if not _built_from(spark, responses(spark, tables_dir), out_dir):
-        build_models(spark, responses(spark, tables_dir), out_dir)
+    root = out_dir or _latest_version(spark, tables_dir) or _build_version(spark, tables_dir)[0]
+    fact_path = table_path(spark, "fact", root)
+    if not _is_stored(spark, fact_path):
+        build_models(spark, responses(spark, tables_dir), root)
 
     one_year = responses(spark, tables_dir).filter(F.col("year") == year)
     fact = fact_from_unified(unified_responses(one_year))
@@ -292,7 +316,7 @@ def reload_single_year_job(
     used, wanted = marts_from_fact(stored)
     for name, mart in (("language_users", used), ("language_interest", wanted)):
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(table_path(spark, name, out_dir)))
+         .partitionBy("year").parquet(table_path(spark, name, root)))
     return stored.select(
         "respondent_id", F.col("year").cast("bigint").alias("year"), "country", "prog_language_proficient_in"
     )

@@ -95,7 +95,8 @@ def is_data_record(keep_second_header: bool = False) -> Column:
     """Records after the header; for 2011-2015 also after the answer-label row."""
     cond = F.col("record_no") > 0
     if not keep_second_header:
-        cond = cond & ~((F.col("record_no") == 1) & F.col("year").isin(*TWO_HEADER_YEARS))
+        two_headers = F.coalesce(F.col("year").isin(*TWO_HEADER_YEARS), F.lit(False))
+        cond = cond & ~((F.col("record_no") == 1) & two_headers)
     return cond
 
 
@@ -105,6 +106,9 @@ def data_values(records: DataFrame, years: tuple[int, int] | None = (FIRST_YEAR,
     rows = with_year(records)
     if years is not None:
         rows = rows.filter(F.col("year").between(*years))
+        if years[0] == years[1]:
+            # The year is computed from the path, which no scan can skip by; this part of the condition it can.
+            rows = rows.filter(F.col("file_path").contains(str(years[0])))
     rows = rows.filter(is_data_record(keep_second_header))
     values = F.transform(split_record(F.col("record")), lambda x: F.nullif(x, F.lit("")))
     return rows.select("file_path", "record_no", "year", values.alias("values"))
