@@ -218,8 +218,10 @@ def near_duplicate_groups(documents: DataFrame, threshold: int = 85) -> DataFram
         i.alias("band"), F.xxhash64(F.substring("registers", i * width + 1, F.lit(width))).alias("key")))
     banded = classes.select("class_id", F.explode(bands).alias("at")).select("class_id", "at.band", "at.key")
     stars = banded.groupBy("band", "key").agg(F.min("class_id").alias("hub"), F.max("class_id").alias("last")).filter("hub < last")
-    coarse_links = banded.join(stars, ["band", "key"]).filter("class_id > hub").select(F.col("class_id").alias("a"), F.col("hub").alias("b"))
-    coarse = connected_components(coarse_links.distinct())
+    # A class hangs on its smallest hub and so do its other hubs: as well connected as by all its links, but with few of them.
+    hubs = banded.join(stars, ["band", "key"]).filter("class_id > hub").groupBy("class_id").agg(F.collect_set("hub").alias("hubs"))
+    hanging = hubs.select(F.explode(F.array_append("hubs", F.col("class_id"))).alias("a"), F.array_min("hubs").alias("b"))
+    coarse = connected_components(hanging.distinct())
 
     sized = coarse.join(classes.groupBy(F.col("class_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles")), "node")
     blocks = sized.groupBy("component").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,11 +14,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep its rows in the shared checkpoint folder.
+    """Compute ``df`` once and keep its rows as a table in the shared folder.
 
-    Later reads survive lost executors.
+    Later reads survive lost executors.  A written table, unlike a checkpoint,
+    claims no partitioning: joins of two checkpoints whose partitions were merged
+    at run time can miss rows.  The tables stay until the folder is cleared.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    path = f"{shared_folder(df.sparkSession)}/settled-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
