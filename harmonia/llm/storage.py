@@ -16,9 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows as a table in the shared folder.
 
-    Later reads survive lost executors.  A written table, unlike a checkpoint,
-    claims no partitioning: joins of two checkpoints whose partitions were merged
-    at run time can miss rows.  The tables stay until the folder is cleared.
+    Later reads survive lost executors.  The tables stay until the folder is cleared.
     """
     path = f"{shared_folder(df.sparkSession)}/settled-{uuid.uuid4().hex}"
     df.write.parquet(path)
