@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Only nodes with links take part; nothing is gathered on the driver but the
     number of labels that changed.
     """
-    forth = links.filter("a <> b").select("a", "b")
-    edges = settled(forth.union(forth.select("b", "a")).distinct())
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = settled(links.filter("a <> b").select(both.alias("link")).select("link.a", "link.b").distinct())
     labels = settled(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other")).select(
         "node", F.least("node", "other").alias("component")
     ))

@@ -130,14 +130,17 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_tile(threshold: int):
-    """Links inside one tile: a spanning forest of the pairs that reach the threshold, so few rows say it all."""
+    """Links inside one tile: a spanning forest of the pairs that reach the threshold, so few rows say it all.
+
+    Rows come in any order after a shuffle; they are sorted, so a tile computed anew gives the same forest.
+    """
 
     def link(key: tuple, rows: pa.Table) -> pa.Table:
         one_block = key[1].as_py() == key[2].as_py()
-        block = rows.column("block").to_numpy()
-        order = np.argsort(block, kind="stable")
-        ids = rows.column("doc_id").to_numpy()[order]
-        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").take(pa.array(order)).to_pylist()]
+        block, ids = rows.column("block").to_numpy(), rows.column("doc_id").to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+        order = np.lexsort(([s.sum(dtype=np.uint64) for s in sets], ids, block))
+        ids, sets = ids[order], [sets[i] for i in order]
         values = np.stack([np.frombuffer(x, np.uint16) for x in rows.column("registers").take(pa.array(order)).to_pylist()])
         sizes = np.array([len(s) for s in sets], np.float64)
         cut = 0 if one_block else int(np.searchsorted(block[order], key[2].as_py()))

@@ -6,10 +6,13 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from harmonia.llm.components import connected_components
 from harmonia.llm.decontaminate import benchmark_overlap, drop_contaminated
-from harmonia.llm.neardup import drop_near_duplicates, near_duplicate_groups
+from harmonia.llm.neardup import _link_tile, drop_near_duplicates, near_duplicate_groups, registers
 from harmonia.llm.quality import RULES, judge_quality
 from tests.conftest import data_dir
 from tests.llm.conftest import odd_rows, passage
@@ -80,6 +83,26 @@ def test_near_duplicates_of_a_chain(spark):
         assert found == expected_groups(rows, threshold)
 
 
+def test_links_of_a_tile_do_not_depend_on_row_order():
+    base = np.arange(1, 230, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sets = [np.sort(base[i : i + 200]) for i in range(20)]
+    rows = pa.table({
+        "doc_id": pa.array([i // 2 for i in range(20)], pa.int64()), "block": pa.array([0] * 20, pa.int32()),
+        "shingles": [s.tobytes() for s in sets], "registers": [registers(s).tobytes() for s in sets],
+    })
+    link = _link_tile(80)
+    key = (pa.scalar(0), pa.scalar(0), pa.scalar(0))
+    first = link(key, rows)
+    assert first.num_rows == 19
+    assert link(key, rows.take(list(range(19, -1, -1)))) == first
+
+
+def test_components_of_links_that_vary_between_evaluations(spark):
+    links = spark.range(500).select(F.col("id").alias("a"), (F.col("id") + 1 + F.floor(F.rand() * 3)).alias("b"))
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert set(range(500)) <= set(found) and all(found[c] == c for c in found.values())
+
+
 def test_near_duplicates_of_odd_rows(odd, nothing):
     left = drop_near_duplicates(odd)
     assert left.columns == odd.columns
