@@ -6,8 +6,7 @@ Instead each edition is cut into blocks of consecutive ``response_no``
 values, rows are numbered inside their block, and the block's offset (the
 number of rows of the same edition in earlier blocks) is added.  Offsets are
 computed from a per-block count table whose size is the number of blocks,
-not the number of rows; it and the per-edition bounds are broadcast after
-their size is checked.  The result depends only on the data, never on how
+not the number of rows; it is broadcast after its size is checked.  The result depends only on the data, never on how
 rows are stored or split.
 """
 
@@ -16,11 +15,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harmonia.operators.joins import join_small
+from harmonia.operators.joins import bounded, join_small
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
+def split_into_blocks(df: DataFrame, group_col: str, order_col: str, rows_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``_block``, and the table ``group_col, _block, _lo, _hi, _size`` of its blocks.
+
+    Blocks of a group sort as their rows do by ``order_col``.  One of more than
+    twice ``rows_per_block`` rows is cut into equal ranges between its own
+    lowest and highest value until none is left, so far-off values don't make
+    blocks uneven.  Only rows that share one value are never parted.
+    """
+    blocked = df.withColumn("_block", F.array().cast("array<bigint>"))
+    while True:
+        blocks = blocked.groupBy(group_col, "_block").agg(
+            F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_size")
+        )
+        blocks = bounded(blocks) or blocks
+        large = blocks.filter((F.col("_size") > 2 * rows_per_block) & (F.col("_hi") > F.col("_lo")))
+        if large.isEmpty():
+            return blocked, blocks
+        width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_size") / F.lit(rows_per_block)))
+        cuts = large.select(group_col, "_block", "_lo", width.cast("bigint").alias("_width"))
+        part = F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("bigint")
+        path = F.when(F.col("_width").isNull(), F.col("_block")).otherwise(F.array_append("_block", part))
+        blocked = join_small(blocked, cuts, [group_col, "_block"], "left").withColumn("_block", path).drop("_lo", "_width")
+
+
 def number_rows(
     df: DataFrame,
     group_col: str = "year",
@@ -30,27 +53,15 @@ def number_rows(
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its group, by ``order_col``.
 
-    ``order_col`` must be unique within a group and non-NULL.
+    ``order_col`` must be unique within a group.  Rows without a group or a
+    value of ``order_col`` have no position and are left out.
     """
-    stats = df.groupBy(group_col).agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_block)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / blocks))
-    stats = stats.select(group_col, "_lo", width.cast("bigint").alias("_width"))
-
-    blocked = join_small(df, stats, group_col).withColumn(
-        "_block", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("bigint")
-    ).drop("_lo", "_width")
-
-    sizes = blocked.groupBy(group_col, "_block").agg(F.count(F.lit(1)).alias("_size"))
+    placed = df.filter(F.col(group_col).isNotNull() & F.col(order_col).isNotNull())
+    blocked, blocks = split_into_blocks(placed, group_col, order_col, rows_per_block)
     before = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
+    offsets = blocks.select(
         group_col, "_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-
     in_block = Window.partitionBy(group_col, "_block").orderBy(order_col)
     return (
         join_small(blocked, offsets, [group_col, "_block"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from harmonia.operators.identity import number_rows
+from harmonia.operators.identity import number_rows, split_into_blocks
 from harmonia.operators.topk import top_k_per_group
 from harmonia.plans import models
 from tests.conftest import data_dir
@@ -141,3 +141,12 @@ def test_ingest_reports_missing_and_failed_editions(spark, scratch):
     assert status[2011] == ("loaded", 1)
     assert status[2025] == ("failed", 0)
     assert len(status) == 16
+
+
+def test_far_off_numbers_do_not_make_blocks_uneven(spark):
+    numbers = [*range(1, 2001), 10**9, 10**15]
+    rows = spark.createDataFrame([(2018, n) for n in numbers] + [(2019, 7), (2019, None), (None, 3)], "year int, response_no long")
+    _, blocks = split_into_blocks(rows.filter("response_no is not null"), "year", "response_no", 100)
+    assert max(r["_size"] for r in blocks.collect()) <= 200
+    got = {(r.year, r.response_no, r.n) for r in number_rows(rows, rows_per_block=100).collect()}
+    assert got == {(2018, n, i) for i, n in enumerate(numbers, 1)} | {(2019, 7, 1)}
