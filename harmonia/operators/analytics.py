@@ -163,10 +163,13 @@ def language_rank_per_year(totals: DataFrame) -> DataFrame:
 
 def language_share_per_year(responses: DataFrame) -> DataFrame:
     """Share of each edition's respondents who use each language."""
-    counts = language_counts_both(responses)
+    flags = marts.language_flags(filter_years(responses), "used", ["year"])
+    respondents = F.count(F.lit(1)).alias("respondents")
+    wide = marts.count_flags_per_group(flags, ["year"], USED_PREFIX, [respondents])
+    counts = marts.long_counts(wide, ["year", "respondents"], "total_user")
     return counts.select(
-        "year", "language", "respondents", F.col("users").alias("total_user"),
-        (F.col("users") / F.col("respondents")).cast("double").alias("share"),
+        F.col("year").cast("bigint").alias("year"), "language", "respondents", "total_user",
+        (F.col("total_user") / F.col("respondents")).cast("double").alias("share"),
     )
 
 

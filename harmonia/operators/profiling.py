@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harmonia.operators.identity import DEFAULT_ROWS_PER_BLOCK, split_into_blocks
+from harmonia.operators.joins import join_small
 from harmonia.operators.topk import top_k_per_group
 from harmonia.schema import ANSWER_COLUMNS, CANONICAL_COLUMNS
 
@@ -72,35 +74,37 @@ def preview_year_rows(responses: DataFrame, n: int = 20) -> DataFrame:
     return picked.select("response_no", *CANONICAL_COLUMNS)
 
 
-def _with_previous(responses: DataFrame) -> DataFrame:
-    """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response)."""
-    from harmonia.operators.identity import number_rows
+def with_previous(responses: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response).
 
-    numbered = number_rows(responses.select("response_no", *CANONICAL_COLUMNS))
-    prev = numbered.select(
-        "year", (F.col("n") + 1).alias("n"), F.col("response_no").alias("previous_response_no"),
-        *[F.col(c).alias(f"_p_{c}") for c in ANSWER_COLUMNS],
+    The previous response is looked up inside a block of the edition; a block's
+    first response is compared with the last one of the block before.
+    """
+    placed = responses.select("response_no", *CANONICAL_COLUMNS).filter("year is not null and response_no is not null")
+    blocked, _ = split_into_blocks(placed, "year", "response_no", rows_per_block)
+    response = F.struct("response_no", F.struct(*ANSWER_COLUMNS).alias("answers"))
+    lasts = blocked.groupBy("year", "_block").agg(F.max_by(response, "response_no").alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("year").orderBy("_block"))
+    joined = join_small(blocked, lasts.select("year", "_block", before.alias("_before")), ["year", "_block"])
+    inside = F.lag(response).over(Window.partitionBy("year", "_block").orderBy("response_no"))
+    return (
+        joined.withColumn("_previous", F.coalesce(inside, F.col("_before")))
+        .withColumn("previous_response_no", F.col("_previous.response_no"))
+        .withColumn("_same", F.struct(*ANSWER_COLUMNS).eqNullSafe(F.col("_previous.answers")))
     )
-    same = None
-    for c in ANSWER_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-        same = eq if same is None else same & eq
-    joined = numbered.join(prev, ["year", "n"], "left")
-    return joined.withColumn("_same", F.coalesce(same & F.col("previous_response_no").isNotNull(), F.lit(False)))
 
 
 def first_submissions(responses: DataFrame) -> DataFrame:
     """Responses that do not repeat the previous response of their edition (canonical columns)."""
-    return _with_previous(responses).filter(~F.col("_same")).select("response_no", *CANONICAL_COLUMNS)
+    return with_previous(responses).filter(~F.col("_same")).select("response_no", *CANONICAL_COLUMNS)
 
 
 def repeated_submissions(responses: DataFrame) -> DataFrame:
     """Responses whose twelve answers equal those of the previous response of the same edition.
 
     The previous response is the one with the next smaller ``response_no``
-    in the edition.  Rows are numbered within each edition block-wise (see
-    :mod:`harmonia.operators.identity`) and paired with their predecessor
-    by an equi-join on ``(year, n)``, so no edition is ranked in one task.
+    in the edition.  Editions are compared in blocks (see
+    :mod:`harmonia.operators.identity`), so none is sorted in one task.
     NULL answers compare equal to NULL.
     """
-    return _with_previous(responses).filter(F.col("_same")).select("response_no", "year", "previous_response_no")
+    return with_previous(responses).filter(F.col("_same")).select("response_no", "year", "previous_response_no")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions.numbers import integer_part
 from harmonia.functions.recode import amount_in_currency, pay_band
+from harmonia.operators.joins import join_small
 from harmonia.plans.editions import EDITIONS, adapt_year
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 from harmonia.sources import exports as X
@@ -59,15 +60,19 @@ PAY_SOURCE.update({y: "ConvertedCompYearly" for y in range(2021, 2025)})
 
 def pay_amounts(records: DataFrame) -> DataFrame:
     """Numeric dollar pay answer of every 2017-2024 response (2017 only when paid in dollars)."""
-    rows = X.read_export_files(records).filter(F.col("year").between(2017, 2024))
-    fields = F.col("fields")
-    amount = F.lit(None).cast("string")
+    years = (min(PAY_SOURCE), max(PAY_SOURCE))
+    source = F.lit(None).cast("string")
     for year, name in sorted(PAY_SOURCE.items()):
-        value = F.try_element_at(fields, F.lit(name))
-        if year == 2017:
-            value = amount_in_currency(value, F.try_element_at(fields, F.lit("Overpaid")))
-        amount = F.when(F.col("year") == year, value).otherwise(amount)
-    return rows.select("year", amount.alias("amount"))
+        source = F.when(F.col("year") == year, F.lit(name)).otherwise(source)
+    places = X.file_headers(records).filter(F.col("year").between(*years)).select(
+        "file_path",
+        (F.array_position("names", source) - 1).cast("int").alias("_pay"),
+        (F.array_position("names", F.lit("Overpaid")) - 1).cast("int").alias("_currency"),
+    )
+    rows = join_small(X.data_values(records, years), places, "file_path")
+    pay = F.get("values", F.col("_pay"))
+    in_dollars = amount_in_currency(pay, F.get("values", F.col("_currency")))
+    return rows.select("year", F.when(F.col("year") == 2017, in_dollars).otherwise(pay).alias("amount"))
 
 
 def pay_band_from_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,23 +148,16 @@ def malformed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_records(records: DataFrame, max_candidates: int = 1_000_000) -> DataFrame:
+def duplicate_records(records: DataFrame) -> DataFrame:
     """Records repeated verbatim within a file: copies and the first record number.
 
-    Records are first grouped by a SHA-256 digest, so the shuffle carries
-    short keys instead of record texts.  Only the records whose digest
-    repeats are then grouped by their exact text, so the result compares
-    bytes, not digests.  The candidate digests are broadcast when there are
-    at most ``max_candidates`` of them.
+    Records are grouped by the SHA-256 digest of their bytes, so the shuffle
+    carries short keys instead of record texts, and a record that fills much
+    of a file costs one row per task.
     """
-    data = records.filter(F.col("record_no") > 0).withColumn("_digest", F.sha2(F.col("record"), 256))
-    repeated = (
-        data.groupBy("file_path", "_digest").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).select("file_path", "_digest")
-    )
-    candidates = join_small(data, repeated, ["file_path", "_digest"], "left_semi", max_rows=max_candidates)
-    groups = candidates.groupBy("file_path", "_digest", "record").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("record_no").alias("first_record_no")
+    data = records.filter((F.col("record_no") > 0) & F.col("record").isNotNull())
+    groups = data.groupBy("file_path", F.sha2(F.col("record"), 256).alias("_digest")).agg(
+        F.min("record_no").alias("first_record_no"), F.count(F.lit(1)).alias("copies")
     )
     return groups.filter(F.col("copies") > 1).select("file_path", "first_record_no", "copies")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,72 +95,53 @@ def stream_new_exports(
 ) -> DataFrame:
     """Conform export records as they arrive and append them to the yearly table.
 
-    Each micro-batch adds its header records to the known headers, joins
-    the waiting data records (earlier ones not yet matched plus the new
-    ones) with the known headers, conforms the matched records and appends
-    them to the yearly table; records whose file header has not arrived
-    wait for a later batch.  Every output of batch ``n`` is written to a
-    folder named for ``n`` and replaced whole if the batch is run again
-    after a restart, so no record is lost or written twice.
+    Records whose file header is not known yet are stored once, in the
+    waiting table, and released by the batch that brings the header.  Every
+    output of batch ``n`` is written to a partition named for ``n`` and
+    replaced whole if the batch is run again after a restart, so no record
+    is lost or written twice.
     """
     stream = _read_stream(spark, source, max_files_per_trigger)
 
     state = _state_dir(spark, "new_exports", source, out_dir)
-    headers_dir, pending_dir, marks_dir = f"{state}/headers", f"{state}/pending", f"{state}/pending_marks"
+    headers_dir, waiting_dir = f"{state}/headers", f"{state}/waiting"
     out_table = _output_dir(spark, "yearly_surveys", source, out_dir)
 
-    def dynamic(df: DataFrame):
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-    def latest_pending(batch_id: int) -> DataFrame | None:
-        """Records still waiting after the last batch before ``batch_id`` (None if nothing waits)."""
-        try:
-            marks = spark.read.schema("batch int").parquet(marks_dir).filter(F.col("batch") < batch_id)
-        except Exception:  # no batch has finished yet
-            return None
-        last = marks.agg(F.max("batch")).first()[0]
-        if last is None:
-            return None
-        try:
-            stored = spark.read.schema(STAGED).parquet(pending_dir)
-        except Exception:  # no batch has left records waiting yet
-            return None
-        return stored.filter(F.col("batch") == last).drop("batch")
+    def put(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+        (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *partitions).parquet(path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = batch.select("file_path", "record_no", "record")
-        dynamic(records.filter(F.col("record_no") == 0).withColumn("batch", F.lit(batch_id))) \
-            .partitionBy("batch").parquet(headers_dir)
-        headers = (spark.read.schema(STAGED).parquet(headers_dir).filter(F.col("batch") <= batch_id).drop("batch")
-                   .dropDuplicates(["file_path", "record_no"]))
-
-        waiting = records.filter(F.col("record_no") > 0)
-        earlier = latest_pending(batch_id)
-        if earlier is not None:
-            waiting = waiting.unionByName(earlier)
-        known = headers.select("file_path")
-        ready = waiting.join(known, "file_path", "left_semi")
-        still = waiting.join(known, "file_path", "left_anti")
-        dynamic(still.withColumn("batch", F.lit(batch_id))).partitionBy("batch").parquet(pending_dir)
-        # One mark per finished snapshot, so an empty snapshot is not mistaken for a missing one.
-        dynamic(spark.createDataFrame([(batch_id, batch_id)], "batch int, mark int")).partitionBy("batch") \
-            .parquet(marks_dir)
-
-        ready_files = ready.select("file_path").distinct()
-        conformed = conform_records(ready.unionByName(headers.join(ready_files, "file_path", "left_semi")))
-        dynamic(conformed.withColumn("batch", F.lit(batch_id))).partitionBy("batch", "year").parquet(out_table)
+        put(records.filter(F.col("record_no") == 0), batch_id, headers_dir)
+        headers = _stored(spark, headers_dir, STAGED).filter(F.col("batch") <= batch_id)
+        known = headers.groupBy("file_path").agg(F.min("batch").alias("since"), F.min_by("record", "batch").alias("record"))
+
+        arrived = records.filter(F.col("record_no") > 0)
+        put(arrived.join(known, "file_path", "left_anti"), batch_id, waiting_dir)
+        released = _stored(spark, waiting_dir, STAGED).filter(F.col("batch") < batch_id).drop("batch").join(
+            known.filter(F.col("since") == batch_id), "file_path", "left_semi")
+        ready = arrived.join(known, "file_path", "left_semi").unionByName(released)
+        heads = known.select("file_path", F.lit(0).cast("bigint").alias("record_no"), "record")
+        put(conform_records(ready.unionByName(heads)), batch_id, out_table, "year")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/checkpoint")
     _run(writer, trigger)
+    return _stored(spark, out_table, f"{CONFORMED}, batch int").drop("batch")
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored at ``path``; none if nothing has been stored there yet."""
     try:
-        out = spark.read.parquet(out_table)
-    except Exception:
-        return spark.createDataFrame([], _EMPTY)
-    return out.select("file_path", "record_no", F.col("year").cast("int").alias("year"), *ANSWER_COLUMNS)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 STAGED = "file_path string, record_no bigint, record string, batch int"
-_EMPTY = "file_path string, record_no bigint, year int, " + ", ".join(f"{c} string" for c in ANSWER_COLUMNS)
+CONFORMED = "file_path string, record_no bigint, year int, " + ", ".join(f"{c} string" for c in ANSWER_COLUMNS)
 
 
 def stream_language_counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from harmonia.operators.identity import number_rows, split_into_blocks
+from harmonia.operators.joins import join_small
+from harmonia.operators.profiling import with_previous
 from harmonia.operators.topk import top_k_per_group
-from harmonia.plans import models
+from harmonia.plans import analysis, exports_jobs, models
 from tests.conftest import data_dir
 
 
@@ -150,3 +152,32 @@ def test_far_off_numbers_do_not_make_blocks_uneven(spark):
     assert max(r["_size"] for r in blocks.collect()) <= 200
     got = {(r.year, r.response_no, r.n) for r in number_rows(rows, rows_per_block=100).collect()}
     assert got == {(2018, n, i) for i, n in enumerate(numbers, 1)} | {(2019, 7, 1)}
+
+
+def test_repeated_submissions_are_found_across_blocks(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/year_responses.parquet").filter("response_no % 50 < 5")
+    # Every row once more, with a number of its own: the second of each pair repeats the first.
+    twice = df.withColumn("response_no", F.explode(F.array(F.col("response_no") * 2, F.col("response_no") * 2 + 1)))
+    found = [
+        {tuple(r) for r in with_previous(twice, block).filter("_same").select("year", "response_no", "previous_response_no").collect()}
+        for block in (7, 1_000_000)
+    ]
+    assert found[0] == found[1]
+    assert {(r.year, 2 * r.response_no + 1, 2 * r.response_no) for r in df.select("year", "response_no").collect()} <= found[0]
+
+
+def test_join_small_gives_the_same_rows_beyond_its_bound(spark):
+    big = spark.range(1000).withColumn("k", F.col("id") % 7)
+    small = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    for how in ("inner", "left", "left_semi"):
+        within, beyond = (sorted(map(repr, join_small(big, small, "k", how, rows).collect())) for rows in (5, 4))
+        assert within == beyond
+
+
+def test_slim_plans_read_only_what_they_count(spark):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    folder = data_dir("sf0.001")
+    assert "prog_language_desired" not in plan(analysis.language_share_per_year_job(spark, folder)).split("Relation")[0]
+    assert "map_from_arrays" not in plan(exports_jobs.pay_band_from_amount_job(spark, folder))

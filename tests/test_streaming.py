@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from harmonia.plans import exports_jobs, models
+from harmonia.plans import models
+from harmonia.plans.acquire_jobs import conform_records
 from harmonia.streaming import jobs
 from tests.conftest import data_dir
 
@@ -40,8 +43,28 @@ def test_new_exports_hold_records_until_header(spark, scratch):
     records.filter("record_no % 2 = 1 and record_no < 100").coalesce(1).write.parquet(f"{target}/src/a=2")
     records.filter("record_no % 2 = 1 and record_no >= 100").coalesce(1).write.parquet(f"{target}/src/a=3")
     got = jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target, max_files_per_trigger=1)
-    want = exports_jobs.read_export_files_job(spark, folder).filter("year between 2011 and 2024")
-    assert got.count() == want.count()
-    assert got.select("file_path", "record_no").distinct().count() == want.count()
+    want = sorted(map(repr, conform_records(records).select(*got.columns).collect()))
+    assert sorted(map(repr, got.collect())) == want
     again = jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target, max_files_per_trigger=1)
-    assert again.count() == want.count()
+    assert sorted(map(repr, again.collect())) == want
+
+
+def test_new_exports_survive_a_stop_inside_a_batch(spark, scratch, monkeypatch):
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/export_records.parquet")
+    target = f"{scratch}/stream-stopped"
+    for part, rows in enumerate(["record_no > 0 and record_no % 3 = 0", "record_no = 0", "record_no % 3 > 0"]):
+        records.filter(rows).coalesce(1).write.parquet(f"{target}/src/a={part}")
+    calls = []
+
+    def stops_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return conform_records(*args)
+
+    monkeypatch.setattr(jobs, "conform_records", stops_once)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target, max_files_per_trigger=1)
+    got = jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target, max_files_per_trigger=1)
+    want = conform_records(records).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
