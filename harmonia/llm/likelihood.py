@@ -1,9 +1,14 @@
 """Log-likelihood of documents under a recurrent language model and corpus-wide word counts.
 
-The recurrent model covers the most frequent words.  Any other word has the
-probability of an unknown word there, times its share among the unknown words of
-the corpus.  For that share, and for the unigram score beside it, every word is
-counted over all training documents.
+The recurrent model covers the most frequent words of all training documents.
+Any other word has the probability of an unknown word there, times its share among
+the unknown words of the corpus.  For that share, and for the unigram score beside
+it, every word is counted over all training documents.
+
+The model learns from all of them too.  A sample gives it a start; then each group
+of documents trains a copy of it on an executor, and the copies are averaged, in a
+few rounds that together take in every group.  Groups depend on the documents
+alone, not on how files are split.
 
 Words are counted in chunks of documents.  A chunk sends its distinct words, cut
 by hash into buckets; a bucket adds up the chunks' counts and sends the totals
@@ -27,8 +32,13 @@ from harmonia.llm.recurrent import END, UNKNOWN, RecurrentModel, document_log_pr
 from harmonia.llm.storage import settled
 
 VOCABULARY = 2000
-#: Bytes of text of the training documents that the recurrent model is fitted on (about; chosen by a hash of the text).
+#: Bytes of text that the recurrent model starts from (about; chosen by a hash of the text).
 SAMPLE_BYTES = 12_000_000
+#: Words that one copy of the model learns from (about), and how often the copies are averaged.
+GROUP_WORDS = 2_000_000
+ROUNDS = 4
+#: Parts in which the weights are averaged.
+PARTS = 16
 CHUNK_BYTES = 12 << 20
 _END_HASH = np.uint64(0x5BD1E9955BD1E995)
 
@@ -64,28 +74,13 @@ class Vocabulary:
         return np.where(self._sorted[at] == hashes, self._order[at] + 1, UNKNOWN)
 
 
-def fit_model(sample: Iterator[pa.RecordBatch], size: int = VOCABULARY) -> tuple[Vocabulary, RecurrentModel]:
-    """A recurrent model of a sample's most frequent words."""
-    parts = [tokens(texts)[0] for texts in W.blocks(sample)]
-    every = np.concatenate([*parts, np.zeros(0, np.uint64)])
-    found, counts = np.unique(every[every != _END_HASH], return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:size]
-    vocabulary = Vocabulary(np.concatenate([[_END_HASH], found[top]]))
-    words = vocabulary.numbers(every)
-    model = new_model(np.bincount(words, minlength=len(top) + 2))
-    train(model, words)
-    return vocabulary, model
-
-
-def _make_chunks(vocabulary: Vocabulary, model: RecurrentModel, buckets: int):
-    """A row for each chunk: its documents, their recurrent scores, their words and the words' counts by bucket."""
+def _make_chunks(buckets: int):
+    """A row for each chunk: its documents, their words and the words' counts by bucket."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for texts in W.blocks(batches, size=CHUNK_BYTES, rows=1 << 16):
             words, first = tokens(texts)
-            known = vocabulary.numbers(words)
-            scores = document_log_probabilities(model, known, first) / np.log(10)
             distinct, place = np.unique(words, return_inverse=True)
             learned = np.repeat(~texts.rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
             counts = np.bincount(place[learned], minlength=len(distinct)).astype(np.uint32)
@@ -97,12 +92,11 @@ def _make_chunks(vocabulary: Vocabulary, model: RecurrentModel, buckets: int):
             ]
             columns = {
                 "chunk": [number], "doc_ids": [texts.rows.column("doc_id").to_pylist()], "held_out": [texts.rows.column("held_out").to_pylist()],
-                "sizes": [np.diff(first)], "scores": [scores], "places": [_pressed(place.astype(np.uint32))],
-                "unknown": [_pressed(np.isin(np.arange(len(distinct)), place[known == UNKNOWN]))], "slices": [slices],
+                "sizes": [np.diff(first)], "places": [_pressed(place.astype(np.uint32))], "slices": [slices],
             }
             yield pa.RecordBatch.from_pydict(columns, schema=pa.schema([
                 ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
-                ("scores", pa.list_(pa.float64())), ("places", pa.binary()), ("unknown", pa.binary()),
+                ("places", pa.binary()),
                 ("slices", pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())]))),
             ]))
             number += 1
@@ -110,8 +104,8 @@ def _make_chunks(vocabulary: Vocabulary, model: RecurrentModel, buckets: int):
     return rows
 
 
-def _add_up(vocabulary: Vocabulary):
-    """Totals of one bucket's words, sent back to each chunk in the order it sent them."""
+def _add_up(size: int):
+    """Totals of one bucket's words, sent back to each chunk in the order it sent them, and its ``size`` most frequent words."""
 
     def total(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x, np.uint64) for x in rows.column("words").to_pylist()]
@@ -119,19 +113,92 @@ def _add_up(vocabulary: Vocabulary):
         distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
         totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
         seen = totals > 0
-        unknown = seen & (vocabulary.numbers(distinct) == UNKNOWN)
+        end = distinct == _END_HASH
+        rank = np.flatnonzero(seen & ~end)
+        rank = rank[np.lexsort((distinct[rank].view(np.int64), -totals[rank].astype(np.int64)))[:size]]
+        top = [{"word": w, "n": n} for w, n in zip(distinct[rank].view(np.int64).tolist(), totals[rank].tolist(), strict=True)]
         cuts = np.cumsum([0, *map(len, sent)])
         answers = [_pressed(totals[place[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         # What the bucket adds to the corpus totals stands in its first row only.
-        sums = [int(totals.sum()), int(seen.sum()), int(totals[unknown].sum()), int(unknown.sum())]
+        sums = [int(totals.sum()), int(seen.sum()), int(totals[end].sum())]
         return pa.table({
             "chunk": rows.column("chunk"), "bucket": rows.column("bucket"), "totals": pa.array(answers, pa.binary()),
-            **{name: pa.array([value] + [0] * (len(sent) - 1), pa.int64()) for name, value in zip(("n", "v", "n_unknown", "v_unknown"), sums, strict=True)},
+            **{name: pa.array([value] + [0] * (len(sent) - 1), pa.int64()) for name, value in zip(("n", "v", "ends"), sums, strict=True)},
+            "top": pa.array([top] + [[]] * (len(sent) - 1), pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
         })
 
     return total
 
 
+def _chunk_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each chunk with the numbers of its distinct words and of its words in text order."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            distinct = vocabulary.numbers(np.frombuffer(b"".join(row.pop("words")), np.uint64))
+            yield row, distinct, distinct[_plain(row["places"], np.uint32)]
+
+
+def _number_words(vocabulary: Vocabulary):
+    """A row for each training document: the numbers of its words."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, words in _chunk_words(batches, vocabulary):
+            words = words.astype(np.uint16)
+            ends = np.cumsum(row["sizes"])
+            learned = np.flatnonzero(~np.array(row["held_out"], bool))
+            texts = [words[ends[i] - row["sizes"][i] : ends[i]].tobytes() for i in learned]
+            yield pa.RecordBatch.from_arrays([pa.array([row["doc_ids"][i] for i in learned], pa.int64()), pa.array(texts, pa.binary())], names=["doc_id", "words"])
+
+    return rows
+
+
+def _train_copy(model: RecurrentModel):
+    """The weights of a copy of the model after a group of documents, in parts, and the number of words behind them."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(sorted(rows.column("words").to_pylist())), np.uint16).astype(np.int64)
+        copy = RecurrentModel({k: v.copy() for k, v in model.weights.items()}, model.cuts)
+        train(copy, words, streams=512, passes=1, rate=0.003)
+        parts = np.array_split(np.concatenate([v.ravel() for v in copy.weights.values()]), PARTS)
+        return pa.table({"part": pa.array(range(PARTS), pa.int32()), "n": pa.array([len(words)] * PARTS, pa.int64()), "weights": [p.tobytes() for p in parts]})
+
+    return fit
+
+
+def _average(rows: pa.Table) -> pa.Table:
+    """The mean of one part of the copies' weights, by their numbers of words."""
+    copies = sorted(zip(rows.column("n").to_pylist(), rows.column("weights").to_pylist(), strict=True))
+    total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in copies) / sum(n for n, _ in copies)
+    return pa.table({"part": rows.column("part")[:1], "weights": [total.astype(np.float32).tobytes()]})
+
+
+def train_on_all(model: RecurrentModel, texts: DataFrame, groups: int, rounds: int = ROUNDS) -> None:
+    """Fit the model to every row of ``texts`` (``group, words``), whose groups are numbered from 0."""
+    for turn in range(min(rounds, groups)):
+        copies = texts.filter(F.col("group") % rounds == turn).groupBy("group").applyInArrow(_train_copy(model), "part int, n bigint, weights binary")
+        found = copies.groupBy("part").applyInArrow(_average, "part int, weights binary").collect()
+        if found:
+            every = np.frombuffer(b"".join(r["weights"] for r in sorted(found, key=lambda r: r["part"])), np.float32)
+            cuts = np.cumsum([v.size for v in model.weights.values()])[:-1]
+            model.weights = {k: w.reshape(v.shape) for (k, v), w in zip(model.weights.items(), np.split(every, cuts), strict=True)}
+
+
+def _score(vocabulary: Vocabulary, model: RecurrentModel):
+    """Chunks with their documents' recurrent scores, and which of their distinct words are unknown."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, distinct, words in _chunk_words(batches, vocabulary):
+            scores = document_log_probabilities(model, words, np.cumsum([0, *row["sizes"]])) / np.log(10)
+            columns = {name: [value] for name, value in row.items()} | {"scores": [scores], "unknown": [_pressed(distinct == UNKNOWN)]}
+            yield pa.RecordBatch.from_pydict(columns, schema=pa.schema([
+                ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+                ("places", pa.binary()), ("scores", pa.list_(pa.float64())), ("unknown", pa.binary()),
+            ]))
+
+    return rows
+
+
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over each document's words of the logarithms of their corpus counts."""
     for batch in batches:
@@ -167,25 +234,40 @@ def score_likelihood(documents: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
     learned = docs.filter("not held_out and text is not null").select("text")
     size = learned.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 1
     chosen = learned.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(sample_bytes / size * (1 << 30)))
-    vocabulary, model = fit_model(iter(chosen.toArrow().sort_by("text").to_batches()))
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = settled(docs.mapInArrow(
-        _make_chunks(vocabulary, model, buckets),
-        "chunk bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, scores array<double>, places binary, "
-        f"unknown binary, slices {_SLICES}",
+        _make_chunks(buckets), f"chunk bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, places binary, slices {_SLICES}"
     ))
     sent = chunks.select("chunk", F.explode("slices").alias("slice")).select("chunk", "slice.*")
     answers = settled(sent.groupBy("bucket").applyInArrow(
-        _add_up(vocabulary), "chunk bigint, bucket int, totals binary, n bigint, v bigint, n_unknown bigint, v_unknown bigint"
+        _add_up(VOCABULARY), "chunk bigint, bucket int, totals binary, n bigint, v bigint, ends bigint, top array<struct<word:bigint,n:bigint>>"
     ))
-    corpus = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "n_unknown", "v_unknown"))).first()
+    corpus = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "ends"))).first()
+    top = answers.selectExpr("inline(top)").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    vocabulary = Vocabulary(np.array([_END_HASH, *(np.uint64(r["word"] % (1 << 64)) for r in top)], np.uint64))
+    n_unknown = corpus["n"] - corpus["ends"] - sum(r["n"] for r in top)
+    v_unknown = corpus["v"] - (corpus["ends"] > 0) - len(top)
+
+    model = new_model(np.array([n_unknown, corpus["ends"], *(r["n"] for r in top)]))
+    sample = [tokens(texts)[0] for texts in W.blocks(iter(chosen.toArrow().sort_by("text").to_batches()))]
+    train(model, vocabulary.numbers(np.concatenate([*sample, np.zeros(0, np.uint64)])))
+    words = chunks.select("chunk", "doc_ids", "held_out", "sizes", "places", F.col("slices.words").alias("words"))
+    groups = -(-corpus["n"] // GROUP_WORDS)
+    if groups:
+        texts = words.mapInArrow(_number_words(vocabulary), "doc_id bigint, words binary")
+        train_on_all(model, settled(texts.select(F.pmod(F.xxhash64("doc_id", "words"), F.lit(groups)).alias("group"), "words")), groups)
+
     by_chunk = answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
-    found = chunks.drop("slices").join(by_chunk, "chunk").mapInArrow(
+    scored = words.mapInArrow(
+        _score(vocabulary, model),
+        "chunk bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, places binary, scores array<double>, unknown binary",
+    )
+    found = scored.join(by_chunk, "chunk").mapInArrow(
         _finish, "doc_id bigint, held_out boolean, n_tokens bigint, recurrent double, n_known bigint, logs double, n_unknown bigint, unknown_logs double"
     )
     whole = float(np.log10(corpus["n"] + 0.5 * (corpus["v"] + 1)))
-    rest = float(np.log10(corpus["n_unknown"] + 0.5 * (corpus["v_unknown"] + 1)))
+    rest = float(np.log10(n_unknown + 0.5 * (v_unknown + 1)))
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(corpus["n"]).cast("bigint").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * whole).alias("base_score"),

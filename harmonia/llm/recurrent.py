@@ -20,9 +20,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _choose(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log probability of the wanted row in each column under a softmax; ``scores`` become the probabilities."""
+    columns = np.arange(scores.shape[1])
+    scores -= scores.max(0)
+    out = scores[wanted, columns]
+    np.exp(scores, out=scores)
+    total = scores.sum(0)
+    scores /= total
+    return out - np.log(total)
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``table`` that ``at`` names; names may repeat."""
+    order = np.argsort(at, kind="stable")
+    names = at[order]
+    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    table[names[first]] += np.add.reduceat(rows[order], first, axis=0)
 
 
 @dataclass
@@ -51,29 +65,32 @@ class RecurrentModel:
         """
         w = self.weights
         kind = np.searchsorted(self.cuts, words, "right") - 1
-        by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        rows = np.arange(len(words))
-        out = by_class[rows, kind].astype(np.float64)
-        if slopes is not None:
-            error = np.exp(by_class)
-            error[rows, kind] -= 1
-            slopes["class"] += states.T @ error
-            slopes["class_bias"] += error.sum(0)
-            slopes["states"] = error @ w["class"].T
         order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(len(self.cuts)))
+        states, words, kind = states[order], words[order], kind[order]
+        columns = np.arange(len(words))
+        chance = w["class"].T @ states.T + w["class_bias"][:, None]
+        found = _choose(chance, kind).astype(np.float64)
+        if slopes is not None:
+            chance[kind, columns] -= 1
+            slopes["class"] += states.T @ chance.T
+            slopes["class_bias"] += chance.sum(1)
+            of_states = chance.T @ w["class"].T
+        ends = np.searchsorted(kind, np.arange(len(self.cuts)))
         for k in np.flatnonzero(np.diff(ends)):
-            own = order[ends[k] : ends[k + 1]]
+            own = slice(ends[k], ends[k + 1])
             a, b = self.cuts[k], self.cuts[k + 1]
-            within = _log_softmax(states[own] @ w["word"][a:b].T + w["word_bias"][a:b])
-            inner = np.arange(len(own))
-            out[own] += within[inner, words[own] - a]
+            chance = w["word"][a:b] @ states[own].T + w["word_bias"][a:b, None]
+            found[own] += _choose(chance, words[own] - a)
             if slopes is not None:
-                error = np.exp(within)
-                error[inner, words[own] - a] -= 1
-                slopes["word"][a:b] += error.T @ states[own]
-                slopes["word_bias"][a:b] += error.sum(0)
-                slopes["states"][own] += error @ w["word"][a:b]
+                chance[words[own] - a, columns[: chance.shape[1]]] -= 1
+                slopes["word"][a:b] += chance @ states[own]
+                slopes["word_bias"][a:b] += chance.sum(1)
+                of_states[own] += chance.T @ w["word"][a:b]
+        out = np.empty_like(found)
+        out[order] = found
+        if slopes is not None:
+            slopes["states"] = np.empty_like(of_states)
+            slopes["states"][order] = of_states
         return out
 
     def _back(self, words: np.ndarray, parts: tuple[np.ndarray, ...], slope: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
@@ -82,7 +99,7 @@ class RecurrentModel:
         inner = slope * (1 - keep) * (1 - fresh**2)
         of_keep = slope * (before - fresh) * keep * (1 - keep)
         of_reset = inner * held * reset * (1 - reset)
-        np.add.at(slopes["input"], words, np.concatenate([of_keep, of_reset, inner], 1))
+        _add_rows(slopes["input"], words, np.concatenate([of_keep, of_reset, inner], 1))
         of_state = np.concatenate([of_keep, of_reset, inner * reset], 1)
         slopes["state"] += before.T @ of_state
         return (slope * keep + of_state @ self.weights["state"].T) * (words != END)[:, None]

@@ -181,3 +181,10 @@ def test_likelihood(spark, odd, nothing):
         assert found[i].score < 0
     assert score_likelihood(odd.withColumn("held_out", F.lit(True))).filter("score > 0 or score is null").count() == 0
     assert score_likelihood(nothing.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_likelihood_learns_from_text_outside_the_sample(spark):
+    rows = [(i, "one two three four five six seven eight " * 5, i % 5 == 0) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = score_likelihood(documents, sample_bytes=0).filter("held_out").agg(F.avg("score"), F.avg("base_score")).first()
+    assert found[0] > found[1] + 0.2
