@@ -39,6 +39,8 @@ _BYTE = np.arange(256)
 _ASCII = (_BYTE >= 97) & (_BYTE <= 122)
 _LETTER = _ASCII | (_BYTE >= 128)
 _STANDS_FOR = np.isin(_BYTE, [ord(c) for c in RESEMBLES])
+#: Characters beside which another one does not stand alone.
+_SOLID = _LETTER | (_STANDS_FOR & (_BYTE >= 48) & (_BYTE <= 57))
 _TRIPLES = 27**3
 
 
@@ -58,7 +60,12 @@ class Restorer:
 
     def __init__(self, counts: np.ndarray):
         smooth = counts.reshape(27, 27, 27) + 0.5
-        self._log = np.log(smooth / smooth.sum(2, keepdims=True)).tolist()
+        log = np.log(smooth / smooth.sum(2, keepdims=True))
+        again = np.diagonal(log, axis1=1, axis2=2)
+        #: By the letters before, at and after a doubled letter: whether a single one is likelier.
+        self.doubled = REPEATED + log > again[:, :, None] + np.diagonal(log, axis1=0, axis2=1).T
+        self.doubled[:, :, 0] |= again < REPEATED
+        self._log = log.tolist()
         self._seen: dict[str, str] = {}
 
     def restore(self, span: str) -> str:
@@ -101,29 +108,42 @@ class Restorer:
         return "".join(reversed(out))
 
 
-def suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+def suspicious_spans(data: np.ndarray, offsets: np.ndarray, doubled: np.ndarray | None = None) -> list[tuple[int, int, int]]:
     """``document, start, end`` of spans that may be disguised words, in lower-case bytes.
 
-    These are words in which a resembling character stands before a letter, words
-    with a letter three times in a row, and rows of at least four single letters.
+    These are words in which a resembling character stands beside a letter, words
+    with a letter three times in a row, or twice where ``doubled`` finds a single
+    one likelier, and rows of at least four single letters or resembling characters.
     """
     letter = _ASCII[data]
     odd = np.zeros(len(data), bool)
     odd[:-1] = _STANDS_FOR[data[:-1]] & letter[1:]
+    odd[1:] |= _STANDS_FOR[data[1:]] & letter[:-1]
     odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    if doubled is not None:
+        twice = np.flatnonzero(letter[1:] & (data[1:] == data[:-1]))
+        code = np.concatenate([[0], np.where(letter, data - 96, 0), [0]])
+        # A neighbour in another document is no letter of this word.
+        before = np.where(np.isin(twice, offsets), 0, code[twice])
+        after = np.where(np.isin(twice + 2, offsets), 0, code[twice + 3])
+        odd[twice[doubled[before, code[twice + 1], after]]] = True
     starts, ends, _ = W.spans(W.SPACED[data], offsets)
     hit = np.unique(np.searchsorted(starts, np.flatnonzero(odd), "right") - 1)
     hit = hit[hit >= 0]
     found = list(zip(starts[hit].tolist(), ends[hit].tolist(), strict=True))
-    begin, end, first = W.spans(_LETTER[data], offsets)
-    single = end - begin == 1
-    joined = np.zeros(len(begin) + 1, bool)
-    joined[1:-1] = single[1:] & single[:-1] & (begin[1:] - end[:-1] == 1) if len(begin) > 1 else False
-    joined[first[:-1][first[:-1] < len(begin)]] = False
+    solid = _SOLID[data]
+    alone = _LETTER[data] | _STANDS_FOR[data]
+    inner = np.ones(len(data) + 1, bool)
+    inner[offsets] = False
+    alone[1:] &= ~(solid[:-1] & inner[1:-1])
+    alone[:-1] &= ~(solid[1:] & inner[1:-1])
+    at = np.flatnonzero(alone)
+    owner = np.searchsorted(offsets, at, "right")
+    joined = (np.diff(at) == 2) & (np.diff(owner) == 0)
     edge = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
     for a, b in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True):
-        if b - a >= 3:
-            found.append((int(begin[a - 1]), int(end[b - 1])))
+        if b - a >= 3 and letter[at[a : b + 1]].any():
+            found.append((int(at[a]), int(at[b]) + 1))
     return [(int(np.searchsorted(offsets, a, "right")) - 1, a, b) for a, b in found]
 
 
@@ -141,7 +161,7 @@ def word_features(texts: W.Texts, restorer: Restorer) -> tuple[np.ndarray, np.nd
     starts, ends, first = W.spans(_LETTER[data], texts.offsets)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     features = _beginnings(data, starts, ends)
-    spans = suspicious_spans(data, texts.offsets)
+    spans = suspicious_spans(data, texts.offsets, restorer.doubled)
     if spans:
         restored = [restorer.restore(data[a:b].tobytes().decode("utf-8", "replace")) for _, a, b in spans]
         more = np.frombuffer(" ".join(restored).encode(), np.uint8)

@@ -120,6 +120,18 @@ def test_disguised_words_are_restored():
         assert [data[a:b].tobytes().decode() for _, a, b in suspicious_spans(data, np.array([0, len(data)]))] == [disguised]
 
 
+def test_every_form_of_disguise_is_scored(spark):
+    # Made-up insults and disguises.
+    insults, plain = ["moron", "idiot", "stupid"], "the cat sat on a mat with this man and that dog"
+    rows = [(i, f"{plain} you {insults[i % 3]} number {'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}" if i % 2 else f"{plain} {passage(i, 5)}", i % 2) for i in range(400)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    forms = ["m 0 r 0 n", "1 d 1 0 t", "idio7", "stuupid", "s t u p i d!", "m 0 r 0 n!", "the cat"]
+    found = score_toxicity(spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string"), model)
+    scores = [r.score for r in found.orderBy("doc_id").collect()]
+    assert min(scores[:-1]) > scores[-1] + 0.01
+
+
 def test_toxicity_of_held_out_documents(spark, odd, nothing):
     found = jobs.toxicity_job(spark, data_dir("sf0.1")).filter("held_out")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").select("doc_id", "toxic")
