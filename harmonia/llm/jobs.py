@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.decontaminate import benchmark_overlap
+from harmonia.llm.jaccard import jaccard_groups
 from harmonia.llm.language import identify_language, learn_languages
 from harmonia.llm.licenses import scan_licenses
 from harmonia.llm.likelihood import score_likelihood
@@ -79,6 +80,11 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, tables_dir, "documents"), threshold=85).drop("text_key")
 
 
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose four-word shingles overlap by 85 % or more; no link is missed."""
+    return jaccard_groups(_table(spark, tables_dir, "documents"), threshold=85)
+
+
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count words, symbols and repetition in every document and judge it by the quality cascade."""
     return judge_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"))

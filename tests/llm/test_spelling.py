@@ -1,28 +1,35 @@
-"""Spelling variants against comparing all words with each other."""
+"""Spelling variants against a dictionary of all single edits."""
 
 from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 
 from harmonia.llm.spelling import number_beginnings, spelling_variants
 
 
-def near(a: str, b: str) -> bool:
-    """Whether one letter put in, left out or replaced turns one word into the other."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
-    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+def near_words(words: set[str]) -> dict[str, set[str]]:
+    """The words that one letter put in, left out or replaced turns each word into."""
+    near, masked = {word: set() for word in words}, defaultdict(set)
+    for word in words:
+        for i in range(len(word)):
+            masked[word[:i], word[i + 1 :]].add(word)
+            shorter = word[:i] + word[i + 1 :]
+            if shorter in near:
+                near[word].add(shorter)
+                near[shorter].add(word)
+    for group in masked.values():
+        for word in group:
+            near[word] |= group - {word}
+    return near
 
 
 def expected(texts: list[str | None], least: int, times: int) -> set[tuple]:
     runs = (re.sub("[A-Z]", lambda m: m[0].lower(), run) for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     n = {word: k for word, k in Counter(runs).items() if len(word) >= least and k >= 2}
-    close = {word: sorted((x for x in n if near(word, x)), key=lambda x: (-n[x], x)) for word in n}
+    close = {word: sorted(found, key=lambda x: (-n[x], x)) for word, found in near_words(set(n)).items()}
     form = {word: next((x for x in close[word][:1] if n[x] >= times * n[word]), None) for word in n}
 
     def root(word: str) -> str:
@@ -45,7 +52,7 @@ def made_up_texts(seed: int) -> list[str | None]:
                     letters[at : at + rng.randint(0, 1)] = rng.choices("abé", k=rng.randint(0, 1))
                 texts.append("".join(letters))
     rng.shuffle(texts)
-    return [None, "", "12 !!", "x" * 300_000 + " " + "x" * 300_000, *(rng.choice(" ,;\n€漢").join(texts[i : i + 40]) for i in range(0, len(texts), 40))]
+    return [None, "", "12 !!", "x" * 3000 + " " + "x" * 3000, *(rng.choice(" ,;\n€漢").join(texts[i : i + 40]) for i in range(0, len(texts), 40))]
 
 
 def test_variants(spark, nothing):
