@@ -78,12 +78,17 @@ def set_keys(shingles: np.ndarray, threshold: int) -> np.ndarray:
 
 def _sketch(length: int, threshold: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for texts in W.blocks(batches):
             sizes, nodes, keys = [], [], []
-            for s in shingle_sets(texts, length):
+            for s, doc_id in zip(shingle_sets(texts, length), texts.rows.column("doc_id"), strict=True):
+                node = _node(s)
                 sizes.append(len(s))
-                nodes.append(_node(s))
-                keys.append(set_keys(s, threshold).view(np.int64))
+                nodes.append(node)
+                # Copies in one task send their keys once.
+                keys.append(set_keys(s[:0] if node in seen else s, threshold).view(np.int64))
+                if doc_id.is_valid:
+                    seen.add(node)
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("doc_id"), texts.rows.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "text_key", "n_shingles", "node", "keys"],
@@ -100,15 +105,6 @@ def _node(shingles: np.ndarray) -> int | None:
     return int((W.mix(total) ^ shingles.sum(dtype=np.uint64)).view(np.int64)[0])
 
 
-def _with_shingles(length: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in W.blocks(batches):
-            sets = [s.tobytes() for s in shingle_sets(texts, length)]
-            yield pa.RecordBatch.from_arrays([texts.rows.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
-
-    return rows
-
-
 def _places(sorted_tokens: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """All places in ``sorted_tokens`` of any of the ``tokens``."""
     first, after = np.searchsorted(sorted_tokens, tokens, "left"), np.searchsorted(sorted_tokens, tokens, "right")
@@ -116,7 +112,7 @@ def _places(sorted_tokens: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
 
 
-def _search(threshold: int):
+def _search(length: int, threshold: int):
     """Links between the queries and the sets of one block; of links that join the same sets once more, none.
 
     Rows are put in order first, so a block searched anew gives the same links.
@@ -124,8 +120,9 @@ def _search(threshold: int):
 
     def search(tile: pa.Table) -> pa.Table:
         nodes, led, is_query = (tile.column(c).to_numpy() for c in ("node", "led", "is_query"))
-        sets = [np.frombuffer(x, np.uint64) for x in tile.column("shingles").to_pylist()]
-        order = np.lexsort((nodes, [s[0] for s in sets]))
+        sets = [s for texts in W.blocks(iter(tile.select(["text"]).to_batches())) for s in shingle_sets(texts, length)]
+        _, one_each = np.unique(np.stack([nodes, is_query]), axis=1, return_index=True)
+        order = one_each[np.lexsort((nodes[one_each], [sets[i][0] for i in one_each]))]
         own, asked = order[~is_query[order]], order[is_query[order]]
         found: list[tuple[int, int]] = []
         if len(own) and len(asked):
@@ -169,8 +166,10 @@ def _group_sets(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     A set follows the set it shares most keys with, and that one's choice in turn.
     Of two groups that share a key the later one asks.
     """
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("key", "hub")
-    meets = settled(keyed.join(hubs, "key").distinct())
+    # Both sides of the join read the same shuffle, and few keys are left to look up.
+    dealt = keyed.repartition("key")
+    hubs = dealt.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("key", "hub")
+    meets = settled(dealt.join(hubs.hint("shuffle_hash"), "key").distinct())
     choice = settled(meets.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("group")))
     following = choice.select(F.col("node").alias("group"), F.col("group").alias("next"))
     groups = choice
@@ -185,7 +184,7 @@ def _group_sets(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, crossing.join(others, "key").filter("other < group").select("node", F.col("other").alias("group")).distinct()
 
 
-def _links(members: DataFrame, queries: DataFrame, held: DataFrame, threshold: int) -> DataFrame:
+def _links(members: DataFrame, queries: DataFrame, held: DataFrame, length: int, threshold: int) -> DataFrame:
     """Links ``a, b`` of the queries (``node, group``) with ``members`` (``node, group, n_blocks, led``) of the groups they ask."""
     asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERIES).alias("turns"))
     name = F.xxhash64("node")
@@ -197,7 +196,7 @@ def _links(members: DataFrame, queries: DataFrame, held: DataFrame, threshold: i
         "node", "group", F.lit(False).alias("led"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), F.pmod(name, "turns").alias("turn"),
         F.lit(True).alias("is_query"),
     )
-    return own.unionByName(asking).join(held, "node").groupBy("group", "block", "turn").applyInArrow(_search(threshold), "a bigint, b bigint")
+    return own.unionByName(asking).join(held, "node").groupBy("group", "block", "turn").applyInArrow(_search(length, threshold), "a bigint, b bigint")
 
 
 def jaccard_groups(documents: DataFrame, threshold: int = 85, length: int = 4) -> DataFrame:
@@ -218,21 +217,20 @@ def jaccard_groups(documents: DataFrame, threshold: int = 85, length: int = 4) -
     groups, crossing = _group_sets(real.select("node", F.explode("keys").alias("key")))
     first = real.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"))
     placed = settled(groups.join(first, "node").select("node", "group", "n_shingles", "first.*"))
-    held = settled(texts.join(placed.select("node", "doc_id", "text_key"), ["doc_id", "text_key"]).select("node", "text").mapInArrow(
-        _with_shingles(length), "node bigint, shingles binary"
-    ).dropDuplicates(["node"]))
+    # Texts are sent rather than their shingles: they press to a third of the bytes.
+    held = settled(texts.join(placed.select("node", "doc_id", "text_key"), ["doc_id", "text_key"]).select("node", "text"))
 
     sized = placed.groupBy("group").agg(
         F.count("*").alias("size"), F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
     )
     members = placed.select("node", "group").join(sized, "group").withColumn("led", F.lit(False))
     leaders = sized.filter("size > 1").select(F.col("group").alias("node"), "group")
-    near_leader = settled(_links(members, leaders, held, threshold))
+    near_leader = settled(_links(members, leaders, held, length, threshold))
     led = near_leader.select(F.col("b").alias("node"), F.col("a").alias("group"), F.lit(True).alias("found"))
     leads = F.coalesce("found", F.col("node") == F.col("group"))
     members = settled(members.join(led, ["node", "group"], "left").withColumn("led", leads).drop("found"))
     rest = members.filter("not led and size > 1").select("node", "group")
-    linked = connected_components(near_leader.unionByName(_links(members, rest.unionByName(crossing), held, threshold)))
+    linked = connected_components(near_leader.unionByName(_links(members, rest.unionByName(crossing), held, length, threshold)))
 
     ids = first.select("node", F.col("first.doc_id").alias("first_id"))
     joined = linked.join(ids, "node")
