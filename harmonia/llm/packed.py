@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harmonia.llm import words as W
+from harmonia.llm.lookup import WordIds, letter_ends
 
 END_ID = 2
 #: Ids are packed in groups of this many, so that each group fills whole 64-bit words.
 GROUP = 64
 BLOCK_BYTES = 2 << 20
-#: Words whose ids a worker remembers; the store is emptied when it is full.
-REMEMBERED = 500_000
 
 _BLOCK = "part int, first bigint, bits int, doc_ids array<bigint>, sizes array<bigint>, ids binary"
 
@@ -68,6 +67,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     No token spans white space, so the ids of a text are those of its words in a row.
+    Words are cut where the tokenizer cuts them, and lower-cased where it does so,
+    which leaves fewer distinct ones.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -76,22 +77,26 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._seen: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
-        seen = self._seen
-        new = list(set().union(*split).difference(seen))
-        if len(seen) + len(new) > REMEMBERED:
-            seen.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            for word, encoding in zip(part, found, strict=True):
-                seen[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(seen.__getitem__, text)) for text in split]
+        self._seen = WordIds(self._encode_words)
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._cuts = cutter is not None and [part for part, _ in cutter.pre_tokenize_str("ab.c1")] == ["ab", ".", "c", "1"]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end (0 first)."""
+        data = W.LOWER[texts.data] if self._lowers else texts.data
+        starts, ends, first = W.spans(W.SPACED[data], texts.offsets)
+        if self._cuts:
+            inside = np.append(letter_ends(data), False)
+            inside[texts.offsets] = False
+            more = np.flatnonzero(inside)
+            starts, ends = np.sort(np.concatenate([starts, more])), np.sort(np.concatenate([ends, more]))
+            first = np.searchsorted(starts, texts.offsets)
+        ids, cuts = self._seen.ids(data, starts, ends)
+        return ids, cuts[first]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -121,13 +126,10 @@ def write_packed(documents: DataFrame, path: str, tokenizer_file: str | None = N
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(file)
         bits = bits_for(max(encoder.vocabulary, end_id + 1))
-        end = np.array([end_id], "<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         for texts in W.blocks(batches, size=BLOCK_BYTES):
-            raw = texts.data.tobytes()
-            encoded = encoder.encode([raw[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True)])
-            sizes = [len(x) // 4 + 1 for x in encoded]
-            ids = np.frombuffer(end.join([*encoded, b""]), "<u4")
+            ids, ends = encoder.encode(texts)
+            ids, sizes = np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([bits], pa.int32()),
                  pa.array([texts.rows.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),

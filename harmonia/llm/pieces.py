@@ -15,12 +15,16 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harmonia.llm import words as W
+from harmonia.llm.lookup import Ragged, WordIds, letter_ends
+
 SPACE = "▁"
-#: Encoded parts remembered by a worker; the store is emptied when it is full.
+#: Neighbours whose compatibility a worker remembers; the store is emptied when it is full.
 REMEMBERED = 300_000
 
 
@@ -46,10 +50,12 @@ class PieceEncoder:
         self._find.make_automaton()
         self._unknown = re.compile("([^" + "".join(re.escape(c) for c in self._ids if len(c) == 1) + "])")
         # Parts that no piece spans can be encoded one by one.
-        spanning = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._ids)
-        self._parts = re.compile("(?s).+" if spanning else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self._spanning = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._ids)
+        self._mixed = any(letter_ends(np.frombuffer(piece.encode(), np.uint8)).any() for piece in self._ids)
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._seen: dict[str, tuple[int, str, str]] = {}
+        self._seen = WordIds(lambda parts: [self._encode_part(part.replace(" ", SPACE)) for part in parts])
+        spelled = [self._texts[i].replace(SPACE, " ").encode() if i in self._texts else bytes([self._byte_of[i]]) for i in ids]
+        self._spelled, self._decimal = Ragged.of(spelled, np.uint8), Ragged.of([b"%d," % i for i in ids], np.uint8)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a text by merging the best-scored neighbours, leftmost first, until none is left."""
@@ -110,7 +116,7 @@ class PieceEncoder:
         """Ids of a text; the empty text has none."""
         if not text:
             return []
-        return [i for part in self._parts.findall(SPACE + text.replace(" ", SPACE)) for i in self._encode_part(part)]
+        return self._encode_part(SPACE + text.replace(" ", SPACE))
 
     def _spell(self, ids: list[int]) -> str:
         """The text of some ids, with the leading space; invalid bytes give U+FFFD each."""
@@ -131,22 +137,35 @@ class PieceEncoder:
         """The text of a sequence of ids."""
         return self._spell(ids).removeprefix(" ")
 
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, the ids as decimal text joined by commas, and the text decoded from them.
+    def encode_block(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end (0 first).
 
-        Parts met before are not encoded again.
+        Spaces stand at the beginning of parts, and parts met before are not encoded again.
         """
-        if not text:
-            return 0, "", ""
-        parts = self._parts.findall(SPACE + text.replace(" ", SPACE))
-        seen = self._seen
-        if len(seen) + len(parts) > REMEMBERED:
-            seen.clear()
-        for part in {p for p in parts if p not in seen}:
-            ids = self._encode_part(part)
-            seen[part] = len(ids), ",".join(map(str, ids)), self._spell(ids)
-        found = [seen[p] for p in parts]
-        return sum(f[0] for f in found), ",".join([f[1] for f in found]), "".join([f[2] for f in found]).removeprefix(" ")
+        full = np.flatnonzero(np.diff(texts.offsets))
+        data = np.insert(texts.data, texts.offsets[full], 32)
+        space, line = data == 32, data == 10
+        begins = space | line
+        begins[1:] &= ~(space[1:] & space[:-1])
+        begins[1:] |= line[:-1]
+        if not self._mixed:
+            begins |= letter_ends(data)
+        if self._spanning:
+            begins[:] = False
+        offsets = texts.offsets + np.concatenate([[0], np.cumsum(np.diff(texts.offsets) > 0)])
+        begins[offsets[full]] = True
+        starts = np.flatnonzero(begins)
+        ids, ends = self._seen.ids(data, starts, np.append(starts[1:], len(data)))
+        return ids, ends[np.searchsorted(starts, offsets)]
+
+    def spell_block(self, ids: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """Of each text its ids as decimal text joined by commas, and the text that they decode to, as UTF-8."""
+        out = []
+        for table, head, tail in ((self._decimal, 0, 1), (self._spelled, 1, 0)):
+            data, cuts = table.take(ids)
+            raw, cuts = data.tobytes(), cuts[ends].tolist()
+            out.append([raw[a + head : b - tail] if b > a else b"" for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        return out[0], out[1]
 
 
 def _utf8(data: bytearray) -> str:
@@ -185,19 +204,12 @@ def encode_pieces(documents: DataFrame, model_file: str | None = None, with_ids:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                sizes, lists, hashes, decoded = [], [], [], []
-                for text in rows.column("text").to_pylist():
-                    n, ids, back = encoder.digest(text or "")
-                    sizes.append(n)
-                    if with_ids:
-                        lists.append([int(i) for i in ids.split(",")] if n else [])
-                    hashes.append(hashlib.sha256(ids.encode()).hexdigest())
-                    decoded.append(hashlib.sha256(back.encode("utf-8")).hexdigest())
-                columns = [pa.array(sizes, pa.int64()), *[pa.array(lists, pa.list_(pa.int32()))] * with_ids, pa.array(hashes), pa.array(decoded)]
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in carried), *columns], names=[*carried, *added])
+        for texts in W.blocks(batches):
+            ids, ends = encoder.encode_block(texts)
+            decimal, decoded = ([hashlib.sha256(x).hexdigest() for x in part] for part in encoder.spell_block(ids, ends))
+            lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))] * with_ids
+            columns = [pa.array(np.diff(ends)), *lists, pa.array(decimal, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays([*(texts.rows.column(c) for c in carried), *columns], names=[*carried, *added])
 
     kinds = {"n_tokens": "bigint", "ids": "array<int>"}
     fields = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carried]
