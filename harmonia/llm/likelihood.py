@@ -18,6 +18,7 @@ words is ever gathered.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,9 @@ GROUP_WORDS = 2_000_000
 ROUNDS = 4
 #: Parts in which the weights are averaged.
 PARTS = 16
+#: Bytes of training text for which there is one bucket of words, and the fewest buckets.
+BUCKET_BYTES = 64 << 20
+LEAST_BUCKETS = 64
 CHUNK_BYTES = 12 << 20
 _END_HASH = np.uint64(0x5BD1E9955BD1E995)
 
@@ -119,12 +123,15 @@ def _add_up(size: int):
         top = [{"word": w, "n": n} for w, n in zip(distinct[rank].view(np.int64).tolist(), totals[rank].tolist(), strict=True)]
         cuts = np.cumsum([0, *map(len, sent)])
         answers = [_pressed(totals[place[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        # How many words have counts of each number of bits.
+        levels = np.bincount(np.frexp(totals[rank].astype(np.float64))[1], minlength=65)
         # What the bucket adds to the corpus totals stands in its first row only.
         sums = [int(totals.sum()), int(seen.sum()), int(totals[end].sum())]
         return pa.table({
             "chunk": rows.column("chunk"), "bucket": rows.column("bucket"), "totals": pa.array(answers, pa.binary()),
             **{name: pa.array([value] + [0] * (len(sent) - 1), pa.int64()) for name, value in zip(("n", "v", "ends"), sums, strict=True)},
             "top": pa.array([top] + [[]] * (len(sent) - 1), pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
+            "levels": pa.array([levels] + [[0] * 65] * (len(sent) - 1), pa.list_(pa.int64())),
         })
 
     return total
@@ -161,7 +168,10 @@ def _train_copy(model: RecurrentModel):
         copy = RecurrentModel({k: v.copy() for k, v in model.weights.items()}, model.cuts)
         train(copy, words, streams=512, passes=1, rate=0.003)
         parts = np.array_split(np.concatenate([v.ravel() for v in copy.weights.values()]), PARTS)
-        return pa.table({"part": pa.array(range(PARTS), pa.int32()), "n": pa.array([len(words)] * PARTS, pa.int64()), "weights": [p.tobytes() for p in parts]})
+        return pa.table({
+            "part": pa.array(range(PARTS), pa.int32()), "team": pa.array([rows.column("team")[0].as_py()] * PARTS, pa.int64()),
+            "n": pa.array([len(words)] * PARTS, pa.int64()), "weights": [p.tobytes() for p in parts],
+        })
 
     return fit
 
@@ -170,14 +180,21 @@ def _average(rows: pa.Table) -> pa.Table:
     """The mean of one part of the copies' weights, by their numbers of words."""
     copies = sorted(zip(rows.column("n").to_pylist(), rows.column("weights").to_pylist(), strict=True))
     total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in copies) / sum(n for n, _ in copies)
-    return pa.table({"part": rows.column("part")[:1], "weights": [total.astype(np.float32).tobytes()]})
+    return pa.table({"part": rows.column("part")[:1], "n": [sum(n for n, _ in copies)], "weights": [total.astype(np.float32).tobytes()]})
 
 
 def train_on_all(model: RecurrentModel, texts: DataFrame, groups: int, rounds: int = ROUNDS) -> None:
-    """Fit the model to every row of ``texts`` (``group, words``), whose groups are numbered from 0."""
+    """Fit the model to every row of ``texts`` (``group, words``), whose groups are numbered from 0.
+
+    Copies are averaged in teams first, so that no task sees all of them.
+    """
+    teams = math.isqrt(groups // rounds) + 1
+    texts = texts.withColumn("team", F.pmod(F.xxhash64("group"), F.lit(teams)))
     for turn in range(min(rounds, groups)):
-        copies = texts.filter(F.col("group") % rounds == turn).groupBy("group").applyInArrow(_train_copy(model), "part int, n bigint, weights binary")
-        found = copies.groupBy("part").applyInArrow(_average, "part int, weights binary").collect()
+        copies = texts.filter(F.col("group") % rounds == turn).groupBy("group").applyInArrow(_train_copy(model), "part int, team bigint, n bigint, weights binary")
+        for together in (("part", "team"), ("part",)):
+            copies = copies.groupBy(*together).applyInArrow(_average, "part int, n bigint, weights binary")
+        found = copies.collect()
         if found:
             every = np.frombuffer(b"".join(r["weights"] for r in sorted(found, key=lambda r: r["part"])), np.float32)
             cuts = np.cumsum([v.size for v in model.weights.values()])[:-1]
@@ -229,22 +246,24 @@ def score_likelihood(documents: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
     probability of the text and ``score`` that of the model.  A null or empty text
     is just its end.  Words are told apart by 64-bit hashes.
     """
-    spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     learned = docs.filter("not held_out and text is not null").select("text")
     size = learned.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 1
     chosen = learned.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(sample_bytes / size * (1 << 30)))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = LEAST_BUCKETS + size // BUCKET_BYTES
     chunks = settled(docs.mapInArrow(
         _make_chunks(buckets), f"chunk bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, places binary, slices {_SLICES}"
     ))
     sent = chunks.select("chunk", F.explode("slices").alias("slice")).select("chunk", "slice.*")
     answers = settled(sent.groupBy("bucket").applyInArrow(
-        _add_up(VOCABULARY), "chunk bigint, bucket int, totals binary, n bigint, v bigint, ends bigint, top array<struct<word:bigint,n:bigint>>"
+        _add_up(VOCABULARY), "chunk bigint, bucket int, totals binary, n bigint, v bigint, ends bigint, top array<struct<word:bigint,n:bigint>>, levels array<bigint>"
     ))
-    corpus = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "ends"))).first()
-    top = answers.selectExpr("inline(top)").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    levels = [F.coalesce(F.sum(F.get("levels", F.lit(k))), F.lit(0)) for k in range(65)]
+    corpus = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "ends")), F.array(*levels).alias("levels")).first()
+    # The lowest count that may belong to the most frequent words: only words from there on leave their buckets.
+    enough = next((k for k in range(64, 0, -1) if sum(corpus["levels"][k:]) >= VOCABULARY), 1)
+    top = answers.select(F.filter("top", lambda x: x["n"] >= 2 ** (enough - 1)).alias("top")).selectExpr("inline(top)").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     vocabulary = Vocabulary(np.array([_END_HASH, *(np.uint64(r["word"] % (1 << 64)) for r in top)], np.uint64))
     n_unknown = corpus["n"] - corpus["ends"] - sum(r["n"] for r in top)
     v_unknown = corpus["v"] - (corpus["ends"] > 0) - len(top)

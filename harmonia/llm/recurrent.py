@@ -123,9 +123,11 @@ def new_model(counts: np.ndarray, size: int = 16, seed: int = 1) -> RecurrentMod
 def train(model: RecurrentModel, words: np.ndarray, streams: int = 128, window: int = 24, passes: int = 3, rate: float = 0.01) -> None:
     """Fit the model to a row of documents, each closed by END, by truncated backpropagation through time."""
     streams = max(1, min(streams, len(words) // (2 * window)))
-    length = (len(words) - 1) // streams
-    if length < 1:
+    if len(words) < 2:
         return
+    # Empty documents fill up the last stream, so that every word is learned from.
+    words = np.concatenate([words, np.full(-(len(words) - 1) % streams, END)])
+    length = (len(words) - 1) // streams
     given = words[: streams * length].reshape(streams, length)
     wanted = words[1 : streams * length + 1].reshape(streams, length)
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
