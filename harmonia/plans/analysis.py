@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from harmonia.operators import analytics as A
 from harmonia.operators import marts, profiling
+from harmonia.operators.pay import predict_pay_bands
+from harmonia.operators.technologies import technologies_per_year
+from harmonia.operators.unrecognised import unrecognised_answers
 from harmonia.plans.models import responses
 
 
@@ -149,3 +151,18 @@ def deduplicated_language_users_job(spark: SparkSession, tables_dir: str) -> Dat
     """The yearly language-users mart with repeated submissions left out (each submission counted once)."""
     firsts = profiling.first_submissions(responses(spark, tables_dir))
     return marts.order_mart(marts.language_totals(firsts, "used", "total_user"), "total_user")
+
+
+def emerging_technologies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, share and change of share of everything listed as used, per edition."""
+    return technologies_per_year(responses(spark, tables_dir))
+
+
+def unrecognised_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored answers that no normalisation rule recognises, with their number of responses."""
+    return unrecognised_answers(responses(spark, tables_dir))
+
+
+def predict_pay_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known pay band of every response and the one predicted from its other answers."""
+    return predict_pay_bands(responses(spark, tables_dir))

@@ -304,14 +304,15 @@ def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool
     return rows.select("file_path", "record_no", *out)
 
 
-def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool = False) -> DataFrame:
+def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform several editions' data records in one pass.
 
     Every file's header gets the positions its own edition's spec needs (an
     array laid out by that edition's spec), the data
     records are joined with them once, and each canonical column is one
     ``CASE`` on the edition.  The records are scanned and parsed once,
-    however many editions they hold.
+    however many editions they hold.  Columns of ``values`` named in ``keep``
+    are carried along.
     """
     years = [y for y in years if y in EDITIONS]
     layouts, specs = {}, {}
@@ -332,4 +333,4 @@ def adapt_years(values: DataFrame, headers: DataFrame, years, corrected: bool =
             value = specs[year].get(c, F.lit(None)).cast("string")
             expr = F.when(is_year == year, value) if expr is None else expr.when(is_year == year, value)
         out.append(expr.alias(c))
-    return rows.select("file_path", "record_no", is_year.cast("int").alias("year"), *out)
+    return rows.select("file_path", "record_no", is_year.cast("int").alias("year"), *keep, *out)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harmonia.functions.languages import USED_PREFIX
 from harmonia.functions.numbers import integer_part
 from harmonia.functions.recode import amount_in_currency, pay_band
+from harmonia.operators import marts
 from harmonia.operators.joins import join_small
-from harmonia.plans.editions import EDITIONS, adapt_year
+from harmonia.operators.medians import exact_medians
+from harmonia.plans.editions import EDITIONS, adapt_year, adapt_years
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 from harmonia.sources import exports as X
-from harmonia.sources.tables import load_table, publish, staging_path, write_table
+from harmonia.sources.tables import load_table, publish, staging_path, stored_once, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +61,8 @@ PAY_SOURCE = {2017: "ExpectedSalary", 2018: "ConvertedSalary", 2019: "ConvertedC
 PAY_SOURCE.update({y: "ConvertedCompYearly" for y in range(2021, 2025)})
 
 
-def pay_amounts(records: DataFrame) -> DataFrame:
-    """Numeric dollar pay answer of every 2017-2024 response (2017 only when paid in dollars)."""
+def _values_with_pay(records: DataFrame) -> DataFrame:
+    """Data records of 2017-2024 with their dollar pay answer ``amount`` (2017 only when paid in dollars)."""
     years = (min(PAY_SOURCE), max(PAY_SOURCE))
     source = F.lit(None).cast("string")
     for year, name in sorted(PAY_SOURCE.items()):
@@ -72,7 +75,12 @@ def pay_amounts(records: DataFrame) -> DataFrame:
     rows = join_small(X.data_values(records, years), places, "file_path")
     pay = F.get("values", F.col("_pay"))
     in_dollars = amount_in_currency(pay, F.get("values", F.col("_currency")))
-    return rows.select("year", F.when(F.col("year") == 2017, in_dollars).otherwise(pay).alias("amount"))
+    return rows.withColumn("amount", F.when(F.col("year") == 2017, in_dollars).otherwise(pay)).drop("_pay", "_currency")
+
+
+def pay_amounts(records: DataFrame) -> DataFrame:
+    """Dollar pay answer of every 2017-2024 response."""
+    return _values_with_pay(records).select("year", "amount")
 
 
 def pay_band_from_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +102,24 @@ def approx_pay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def top_paying_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median dollar pay of the users of each language and its rank in the edition, 2017-2024.
+
+    Responses are counted by edition, language and amount first, so what follows
+    grows with the different amounts and not with the responses.
+    """
+    records = export_records(spark, tables_dir)
+    paid = _values_with_pay(records).withColumn("pay", integer_part(F.col("amount"))).filter("pay is not null")
+    adapted = adapt_years(paid, X.file_headers(records), sorted(PAY_SOURCE), keep=("pay",))
+    flags = marts.language_flags(adapted, "used", ["year", "pay"])
+    counts = marts.long_counts(marts.count_flags_per_group(flags, ["year", "pay"], USED_PREFIX), ["year", "pay"], "n").filter("n > 0")
+    medians = exact_medians(stored_once(counts), ["year", "language"], "pay", "n")
+    return medians.select(
+        "year", "language", "responses", F.col("median").alias("median_pay"),
+        F.rank().over(Window.partitionBy("year").orderBy(F.desc("median"))).alias("rank"),
+    )
+
+
 # --- adapters and ingest -----------------------------------------------------
 
 def adapt_export_year(records: DataFrame, year: int, corrected: bool = False) -> DataFrame:

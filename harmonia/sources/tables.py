@@ -7,6 +7,9 @@ writes to its shared warehouse rather than to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,13 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None =
     return stored
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept as a table of their own in the staging folder."""
+    path = staging_path(df.sparkSession, f"rows-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -118,8 +128,6 @@ def staging_path(spark: SparkSession, name: str, out_dir: str | None = None) ->
     the output root.  The folder is keyed by the output root so that runs
     publishing to different places never share staged data.
     """
-    import hashlib
-
     root = output_root(spark, out_dir)
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
