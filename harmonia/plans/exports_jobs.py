@@ -16,7 +16,7 @@ from harmonia.operators.medians import exact_medians
 from harmonia.plans.editions import EDITIONS, adapt_year, adapt_years
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 from harmonia.sources import exports as X
-from harmonia.sources.tables import load_table, publish, staging_path, stored_once, write_table
+from harmonia.sources.tables import load_table, new_root, publish, staging_path, stored_once, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,14 @@ def infer_export_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_header_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Header check per export file; failing files are stored in a quarantine table."""
     checked = X.header_check(export_records(spark, tables_dir))
-    publish(spark, checked.filter(~F.col("ok")), "quarantined_export_files", out_dir)
+    publish(spark, checked.filter(~F.col("ok")), "quarantined_export_files", out_dir or new_root(spark))
     return checked
 
 
 def malformed_export_records_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records whose field count differs from their header; stored apart in a quarantine table."""
     bad = X.malformed_records(export_records(spark, tables_dir))
-    return publish(spark, bad, "quarantined_export_records", out_dir)
+    return publish(spark, bad, "quarantined_export_records", out_dir or new_root(spark))
 
 
 def duplicate_export_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def adapt_job(year: int):
 
     def job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
         adapted = adapt_export_year(export_records(spark, tables_dir), year)
-        return publish(spark, adapted, f"{year}_survey", out_dir)
+        return publish(spark, adapted, f"{year}_survey", out_dir or new_root(spark))
 
     job.__name__ = f"adapt_{year}_job"
     job.__doc__ = f"Conform the {year} export to the canonical columns and store table {year}_survey."
@@ -186,7 +186,7 @@ def ingest_exports(
 
 def ingest_yearly_exports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read, adapt and store every edition 2011-2024; report each edition's outcome."""
-    return ingest_exports(spark, export_records(spark, tables_dir), out_dir=out_dir)
+    return ingest_exports(spark, export_records(spark, tables_dir), out_dir=out_dir or new_root(spark))
 
 
 

@@ -22,7 +22,7 @@ from harmonia.operators import marts
 from harmonia.operators.frames import filter_years, unified_responses
 from harmonia.operators.identity import with_respondent_ids
 from harmonia.schema import CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR
-from harmonia.sources.tables import load_table, output_root, publish, table_path, write_partitioned, write_table
+from harmonia.sources.tables import load_table, new_root, output_root, publish, table_path, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +136,7 @@ def desired_language_flags_job(spark: SparkSession, tables_dir: str) -> DataFram
 def survey_fact_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact, store it partitioned by year and clustered by country, return the stored rows."""
     fact = marts.survey_fact(filter_years(responses(spark, tables_dir)))
-    path = table_path(spark, "survey_fact", out_dir)
+    path = table_path(spark, "survey_fact", out_dir or new_root(spark))
     # Rows leave the id window grouped by edition block, so no further shuffle is needed.
     write_partitioned(fact, path, "year", ("country",), tiebreak="respondent_id", shuffle=False)
     return _read_fact(spark, path)
@@ -158,7 +158,7 @@ def languages_used_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                        corrected: bool = False) -> DataFrame:
     """Publish and return the yearly language-users mart."""
     mart = marts.language_totals(responses(spark, tables_dir), "used", "total_user", corrected)
-    stored = publish(spark, mart, "language_users_per_year", out_dir)
+    stored = publish(spark, mart, "language_users_per_year", out_dir or new_root(spark))
     return marts.order_mart(stored, "total_user")
 
 
@@ -166,7 +166,7 @@ def languages_wanted_job(spark: SparkSession, tables_dir: str, out_dir: str | No
                          corrected: bool = False) -> DataFrame:
     """Publish and return the yearly language-interest mart."""
     mart = marts.language_totals(responses(spark, tables_dir), "wanted", "total_interested", corrected)
-    stored = publish(spark, mart, "language_interest_per_year", out_dir)
+    stored = publish(spark, mart, "language_interest_per_year", out_dir or new_root(spark))
     return marts.order_mart(stored, "total_interested")
 
 
@@ -344,7 +344,7 @@ def combine_survey_years_job(
     if combined.isEmpty():
         log.info("no yearly table in %s-%s; nothing written", start, end)
         return combined
-    stored = publish(spark, combined, "combined_survey", out_dir)
+    stored = publish(spark, combined, "combined_survey", out_dir or new_root(spark))
     log.info("combined survey rows: %d", stored.count())
     return stored
 
@@ -364,6 +364,6 @@ def clean_combined(combined: DataFrame) -> DataFrame:
 def clean_combined_survey_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alternative cleaning of the combined table, stored whole."""
     cleaned = clean_combined(combined_years(spark, tables_dir)).select("response_no", *CANONICAL_COLUMNS)
-    return publish(spark, cleaned, "combined_survey_clean", out_dir)
+    return publish(spark, cleaned, "combined_survey_clean", out_dir or new_root(spark))
 
 

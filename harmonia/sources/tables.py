@@ -32,6 +32,11 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return f"{warehouse.rstrip('/')}/{OUTPUT_SUBDIR}"
 
 
+def new_root(spark: SparkSession) -> str:
+    """A folder of its own for one run that was given no place: runs and inputs never replace each other's tables."""
+    return f"{output_root(spark)}/run-{uuid.uuid4().hex}"
+
+
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     return f"{output_root(spark, out_dir)}/{name}"
 

@@ -8,7 +8,7 @@ from harmonia.functions.languages import standardize_list
 from harmonia.functions.recode import pay_band
 from harmonia.plans import analysis, models
 from harmonia.plans.exports_jobs import ingest_exports
-from harmonia.sources.archives import landed_records
+from harmonia.sources.splitting import split_csv_files
 from harmonia.sources.exports import data_values
 from tests.conftest import data_dir
 
@@ -25,8 +25,8 @@ def test_amounts_beyond_64_bits(spark):
 
 def test_long_csv_field(spark, tmp_path):
     (tmp_path / "long.csv").write_text("a,b\n1," + "x" * 200_000 + "\n")
-    files = spark.createDataFrame([("long.csv", (tmp_path / "long.csv").as_uri())], "file_path string, location string")
-    assert sorted(len(r.record) for r in landed_records(files).collect()) == [3, 200_002]
+    records = split_csv_files(spark, [(tmp_path / "long.csv").as_uri()], F.lit("long.csv"))
+    assert sorted(len(r.record) for r in records.collect()) == [3, 200_002]
 
 
 def test_first_record_of_a_file_without_year(spark):

@@ -8,8 +8,11 @@ import zipfile
 from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from harmonia.sources import archives as Z
 from harmonia.sources import pages as P
+from harmonia.sources.splitting import split_csv_files
 
 
 def make_zip(members: dict[str, bytes]) -> bytes:
@@ -60,8 +63,7 @@ def test_choose_and_land(spark, tmp_path: Path):
     assert (tmp_path / "out/cleaned_csv/2019-survey.csv").read_bytes() == big
     Z.land_members(df, Z.choose_per_year(df), root).collect()  # a rerun replaces the file whole
     assert (tmp_path / "out/cleaned_csv/2019-survey.csv").read_bytes() == big
-    records = Z.landed_records(spark.createDataFrame(
-        [("cleaned_csv/2019-survey.csv", f"{root}/cleaned_csv/2019-survey.csv")], "file_path string, location string"))
+    records = split_csv_files(spark, [f"{root}/cleaned_csv/2019-survey.csv"], F.lit("cleaned_csv/2019-survey.csv"))
     got = records.orderBy("record_no").collect()
     assert len(got) == 501 and got[0].record == "h" and got[1].record == "x,y"
 
@@ -69,7 +71,7 @@ def test_choose_and_land(spark, tmp_path: Path):
 def test_landed_records_keep_quoted_line_breaks(spark, tmp_path: Path):
     path = tmp_path / "f.csv"
     path.write_bytes(b'a,b\r\n1,"two\nlines"\r\n3,""""\r\n')
-    got = Z.landed_records(spark.createDataFrame([("f.csv", str(path))], "file_path string, location string"))
+    got = split_csv_files(spark, [str(path)], F.lit("f.csv"))
     assert [r.record for r in got.orderBy("record_no").collect()] == ["a,b", '1,"two\nlines"', '3,""""']
 
 
