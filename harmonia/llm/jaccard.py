@@ -31,6 +31,8 @@ BLOCK_SHINGLES = 1_000_000
 QUERIES = 4096
 #: Similar sets whose shingles are stored together.
 TOGETHER = 16
+#: Most rows of ids (about 50 bytes each) that are sent to all executors rather than shuffled with the texts.
+MOST_SENT = 500_000
 #: Parts in which similar sets agree for certain, beyond the first.
 SPARE = 3
 
@@ -184,6 +186,12 @@ def _group_sets(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, crossing.join(others, "key").filter("other < group").select("node", F.col("other").alias("group")).distinct()
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, on: list[str]) -> DataFrame:
+    """Join stored rows of ids with texts; while the rows are few, the texts stay where they are."""
+    few = rows.limit(MOST_SENT + 1).count() <= MOST_SENT
+    return texts.join(F.broadcast(rows) if few else rows, on)
+
+
 def _links(members: DataFrame, queries: DataFrame, held: DataFrame, length: int, threshold: int) -> DataFrame:
     """Links ``a, b`` of the queries (``node, group``) with ``members`` (``node, group, n_blocks, led``) of the groups they ask."""
     asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERIES).alias("turns"))
@@ -196,7 +204,7 @@ def _links(members: DataFrame, queries: DataFrame, held: DataFrame, length: int,
         "node", "group", F.lit(False).alias("led"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), F.pmod(name, "turns").alias("turn"),
         F.lit(True).alias("is_query"),
     )
-    return own.unionByName(asking).join(held, "node").groupBy("group", "block", "turn").applyInArrow(_search(length, threshold), "a bigint, b bigint")
+    return _with_texts(settled(own.unionByName(asking)), held, ["node"]).groupBy("group", "block", "turn").applyInArrow(_search(length, threshold), "a bigint, b bigint")
 
 
 def jaccard_groups(documents: DataFrame, threshold: int = 85, length: int = 4) -> DataFrame:
@@ -218,7 +226,7 @@ def jaccard_groups(documents: DataFrame, threshold: int = 85, length: int = 4) -
     first = real.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"))
     placed = settled(groups.join(first, "node").select("node", "group", "n_shingles", "first.*"))
     # Texts are sent rather than their shingles: they press to a third of the bytes.
-    held = settled(texts.join(placed.select("node", "doc_id", "text_key"), ["doc_id", "text_key"]).select("node", "text"))
+    held = settled(_with_texts(placed.select("node", "doc_id", "text_key"), texts, ["doc_id", "text_key"]).select("node", "text"))
 
     sized = placed.groupBy("group").agg(
         F.count("*").alias("size"), F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")

@@ -59,6 +59,7 @@ def test_similar_sets_have_a_common_key():
 def test_chains_templates_and_copies(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block)
     monkeypatch.setattr(jaccard, "QUERIES", block)
+    monkeypatch.setattr(jaccard, "MOST_SENT", block)
     rng = random.Random(block)
     base = [f"w{k}" for k in range(400)]
     rows = [(1000 - i, " ".join(base[3 * i : 3 * i + 150])) for i in range(40)]
