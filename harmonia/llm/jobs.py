@@ -46,9 +46,9 @@ def pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find licence notices in every document, misspelt ones too."""
+    """Find licence notices in every document, misspelt ones too, and where they stand."""
     found = scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")}).drop("spans")
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
 
 
 def likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from harmonia.llm import words as W
 
 DIMENSIONS = 4096
 CENTROIDS = 4
-#: Labelled texts per language that the centroids are learned from (about; chosen by a hash of the text).
+#: Different labelled texts per language that the centroids are learned from (about; chosen by a hash of the text).
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
 #: A text is rejected below this share of the lowest cosine that the sample shows for its number of different n-grams.
@@ -118,26 +118,36 @@ def fit_centroids(languages: list[str], counts: np.ndarray, k: int = CENTROIDS)
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text, lang``; rows without either are passed over.
 
-    About ``per_language`` texts of each language are used, chosen by their hash.
-    Their vectors, of a fixed size, are all that reaches the driver.
+    About ``per_language`` different texts of each language are used, chosen by
+    their hash; copies count once.  Their vectors, of a fixed size, are all that
+    reaches the driver.
     """
-    usable = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    usable = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("n")).collect()}
     if not sizes:
         return fit_centroids([], np.zeros((0, DIMENSIONS), np.int64))
     share = F.lit(0.0)
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, F.lit(per_language / n)).otherwise(share)
-    sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = usable.filter(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
+        for batch in batches:
+            fresh = []
+            for key in zip(batch.column("lang").to_pylist(), batch.column("hash").to_pylist(), strict=True):
+                fresh.append(key not in seen)
+                seen.add(key)
+            yield batch.filter(pa.array(fresh, pa.bool_()))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in W.blocks(batches, rows=256):
+        for texts in W.blocks(first_copies(batches), rows=256):
             counts = ngram_counts(texts).clip(0, 65535).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("lang"), pa.array([row.tobytes() for row in counts], pa.binary())], names=["lang", "counts"]
             )
 
-    rows = sample.mapInArrow(vectors, "lang string, counts binary").toArrow()
+    rows = sample.mapInArrow(vectors, "lang string, counts binary").distinct().toArrow()
     counts = [np.frombuffer(x, np.uint16) for x in rows.column("counts").to_pylist()]
     order = sorted(range(len(counts)), key=lambda i: (rows.column("lang")[i].as_py(), counts[i].tobytes()))
     languages = rows.column("lang").to_pylist()
@@ -161,7 +171,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Columns named like a result are replaced.
     """
     added = ["lang_pred", "score", "rejected"]
-    carried = [c for c in documents.columns if c not in ("text", *added)]
+    carried = W.columns_without(documents, "text", *added)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in W.blocks(batches, rows=256):

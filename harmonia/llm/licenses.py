@@ -54,6 +54,7 @@ class NoticeSearch:
 
         self._patterns = [regex.compile(f"(?b)(?:{regex.escape(n.text)}){{e<={n.edits}}}") for n in notices]
         self._notices = notices
+        self._seen: dict[tuple[int, str], tuple[int, int, int] | None] = {}
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, notice in enumerate(notices):
             cuts = np.linspace(0, len(notice.text), notice.edits + 2).astype(int)
@@ -65,30 +66,47 @@ class NoticeSearch:
         self._seeds.make_automaton()
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
-        """``label, start, end, edits`` of every notice in the text, in order of place."""
-        ranges: dict[int, list[list[int]]] = {}
+        """``label, start, end, edits`` of every notice in the text, in order of place.
+
+        Each piece that is found has its notice checked in the short range where
+        it can stand, so the work grows with the text's length.  Where finds
+        overlap, those with the fewest edits stand, and of one notice the first.
+        An overlap no longer than a find's edits is none: a changed first or last
+        character may as well be its neighbour's.
+        """
+        found = set()
         for end, (size, places) in self._seeds.iter(text):
             for k, offset in places:
-                notice = self._notices[k]
-                begin = end + 1 - size - offset - notice.edits
-                stop = begin + len(notice.text) + 2 * notice.edits
-                own = ranges.setdefault(k, [])
-                if own and begin <= own[-1][1]:
-                    own[-1] = [min(begin, own[-1][0]), max(stop, own[-1][1])]
-                else:
-                    own.append([begin, stop])
-        found = set()
-        for k, own in ranges.items():
-            for begin, stop in own:
-                for match in self._patterns[k].finditer(text, max(begin, 0), min(stop, len(text))):
-                    found.add((match.start(), match.end(), self._notices[k].label, sum(match.fuzzy_counts)))
-        # Where finds overlap, those with the fewest edits stand.
-        kept: list[tuple[int, int, str, int]] = []
-        for one in sorted(found, key=lambda f: (f[3], f)):
-            if all(one[1] <= k[0] or one[0] >= k[1] or one[3] == k[3] for k in kept):
-                kept.append(one)
+                found.add(self._check(k, text, end + 1 - size - offset))
+        found.discard(None)
+        if not found:
+            return []
+        fewest = np.full(len(text), 127, np.int8)
+        own = {k: np.zeros(len(text), bool) for k in {f[3] for f in found}}
+        kept = []
+        for edits, start, end, k in sorted(found):
+            inner = slice(start + edits, end - edits)
+            if fewest[inner].min() >= edits and not own[k][inner].any():
+                kept.append((start, end, self._notices[k].label, edits))
+                np.minimum(fewest[start:end], edits, out=fewest[start:end])
+                own[k][start:end] = True
         return [(label, start, end, edits) for start, end, label, edits in sorted(kept)]
 
+    def _check(self, k: int, text: str, place: int) -> tuple[int, int, int, int] | None:
+        """``edits, start, end, k`` of the best match of notice k that begins about at ``place``."""
+        notice = self._notices[k]
+        if place >= 0 and text.startswith(notice.text, place):
+            return 0, place, place + len(notice.text), k
+        begin = max(place - notice.edits, 0)
+        key = k, text[begin : place + len(notice.text) + notice.edits]
+        if key not in self._seen:
+            if len(self._seen) > 100_000:
+                self._seen.clear()
+            match = self._patterns[k].search(key[1])
+            self._seen[key] = match and (sum(match.fuzzy_counts), match.start(), match.end())
+        one = self._seen[key]
+        return one and (one[0], begin + one[1], begin + one[2], k)
+
 
 def _phrase_hashes(phrase: str) -> np.ndarray:
     data = np.frombuffer(phrase.encode(), np.uint8)
@@ -113,7 +131,7 @@ def scan_licenses(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES, p
     }
     span = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
     kinds = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.float64(), span]
-    carried = [c for c in documents.columns if c != "text" and c not in results]
+    carried = W.columns_without(documents, "text", *results)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = NoticeSearch(notices)

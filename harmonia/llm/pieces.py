@@ -200,7 +200,7 @@ def encode_pieces(documents: DataFrame, model_file: str | None = None, with_ids:
     """
     file = model_file or default_model()
     added = ["n_tokens", *["ids"] * with_ids, "ids_sha256", "decoded_sha256"]
-    carried = [c for c in documents.columns if c != "text" and c not in added]
+    carried = W.columns_without(documents, "text", *added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(file)

@@ -21,6 +21,7 @@ from harmonia.llm import words as W
 
 WINDOW = 8
 SAMPLE_ROWS = 2000
+SAMPLE_BYTES = 32 << 20
 
 _BYTE = np.arange(256)
 _STARTS_CHARACTER = (_BYTE & 0xC0) != 0x80
@@ -157,23 +158,32 @@ def cascade(texts: W.Texts, m: dict[str, np.ndarray], rules: tuple[Rule, ...]) -
     return kept
 
 
-def order_rules(sample: list[pa.RecordBatch], rules: tuple[Rule, ...] = RULES, text: str = "text") -> tuple[Rule, ...]:
-    """Rules by falling rejection per cost, both measured on the sample (ties and an empty sample: as given)."""
-    parts = [(texts, measures(texts)) for texts in W.blocks(iter(sample), text)]
-    if not parts:
-        return rules
-
-    def worth(rule: Rule) -> float:
-        began = time.perf_counter()
-        rejected = sum(int(rule.rejects(texts, m).sum()) for texts, m in parts)
-        return rejected / max(time.perf_counter() - began, 1e-9)
+def order_rules(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS
+) -> tuple[Rule, ...]:
+    """Rules by falling rejection per cost (ties and an empty table: as given).
 
-    return tuple(sorted(rules, key=worth, reverse=True))
+    One task measures both on about the first ``sample_rows`` rows of its partition,
+    or on fewer if they are long; only the figures reach the driver.
+    """
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds = np.zeros(len(rules)), np.full(len(rules), 1e-9)
+        rows = size = 0
+        for texts in W.blocks(batches, text):
+            if rows >= sample_rows or size >= SAMPLE_BYTES:
+                continue
+            rows, size = rows + len(texts), size + len(texts.data)
+            m = measures(texts)
+            for i, rule in enumerate(rules):
+                began = time.perf_counter()
+                rejected[i] += rule.rejects(texts, m).sum()
+                seconds[i] += time.perf_counter() - began
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(rejected / seconds)], names=["worth"])
 
-def _sample(documents: DataFrame, text: str, rows: int) -> list[pa.RecordBatch]:
-    found = pa.array([row[0] for row in documents.select(text).take(rows)], pa.string())
-    return [pa.RecordBatch.from_arrays([found], names=[text])]
+    worth = [row["worth"] for row in documents.select(text).mapInArrow(measure, "worth double").take(len(rules))]
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i])) if worth else rules
 
 
 def judge_quality(
@@ -181,14 +191,14 @@ def judge_quality(
 ) -> DataFrame:
     """``documents`` without its text, with the counts of ``measures``, ``base_failed`` and ``kept``.
 
-    The rules' order is estimated on at most ``sample_rows`` rows; every row is
+    The rules' order is estimated on about ``sample_rows`` rows; every row is
     judged.  A null text counts as empty and is not kept.  Columns of
     ``documents`` that are named like a result are replaced.
     """
     results = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean"
     names = [part.split()[0] for part in results.split(", ")]
-    carried = [c for c in documents.columns if c != text and c not in names]
-    ordered = order_rules(_sample(documents, text, sample_rows), rules, text)
+    carried = W.columns_without(documents, text, *names)
+    ordered = order_rules(documents, rules, text, sample_rows)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in W.blocks(batches, text):
@@ -204,5 +214,5 @@ def judge_quality(
 
 def drop_low_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``documents`` without those that fail the base checks or a rule."""
-    ordered = order_rules(_sample(documents, "text", sample_rows), rules)
+    ordered = order_rules(documents, rules, sample_rows=sample_rows)
     return W.keep_documents(documents, lambda texts: cascade(texts, measures(texts), ordered))

@@ -1,10 +1,10 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Rules decide about the urls that they fit.  For the others the host counts: its
-share of pages that rules block is shrunk towards that of its registered domain,
-the domain's towards that of its suffix, and the suffix's towards that of all
-pages, each by a beta prior whose strength is estimated from how much the groups
-differ.  A host is blocked when the share is above the limit even at the lower
+Rules decide about the urls that they fit.  For the others the host counts: of
+its pages that rules judge, the share that they block is shrunk towards that of
+its registered domain, the domain's towards that of its suffix, and the suffix's
+towards that of all judged pages, each by a beta prior whose strength is estimated
+from how much the groups differ.  A host is blocked when the share is above the limit even at the lower
 bound of its posterior.
 """
 
@@ -24,10 +24,16 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
+#: Labels below which sites are registered, as ``co`` in ``co.uk``: with the last label they make up a suffix.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "ne", "net", "or", "org", "uk")
+_SUFFIX = rf"((?:{'|'.join(SHARED_LABELS)})\.)?[^.]*$"
 #: A host is blocked when its share of bad pages exceeds LIMIT by this many standard deviations.
 BOUND = 1.64
 LIMIT = 0.5
-STRENGTH = (1.0, 1000.0)
+#: The least and the most pages that a prior is worth; with fewer, a page or two would decide about a host.
+STRENGTH = (10.0, 1000.0)
+#: Bad pages and pages assumed before any is judged.
+ASSUMED = (1, 10)
 
 
 def host_of(url: Column) -> Column:
@@ -53,24 +59,25 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 def _strength(groups: DataFrame, rate: float) -> float:
     """How many pages a prior is worth: high where the groups' shares hardly differ."""
     spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - rate, 2)) / F.sum("n")
-    between = groups.agg(spread.alias("v")).first()["v"] or 0.0
+    between = groups.filter("n > 0").agg(spread.alias("v")).first()["v"] or 0.0
     return min(max(rate * (1 - rate) / max(between, 1e-9) - 1, STRENGTH[0]), STRENGTH[1])
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host, n, bad, rate, lowest`` from ``outcomes`` with a ``host`` and a boolean ``is_bad`` for each page.
 
-    ``rate`` is the posterior mean of a host's share of bad pages and ``lowest``
+    Pages whose ``is_bad`` is null don't count; a host with no others has the
+    rate of its domain.  ``rate`` is the posterior mean of a host's share of bad pages and ``lowest``
     its lower bound.  Pages are counted before anything is shuffled, so a host
     with many pages is no heavier than another.
     """
     hosts = settled(
-        outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count_if("is_bad").alias("bad"))
-        .withColumn("domain", F.regexp_extract("host", r"([^.]*\.)?[^.]*$", 0))
-        .withColumn("suffix", F.regexp_extract("host", r"[^.]*$", 0))
+        outcomes.groupBy("host").agg(F.count("is_bad").alias("n"), F.count_if("is_bad").alias("bad"))
+        .withColumn("domain", F.regexp_extract("host", rf"(?<![^.])([^.]*\.)?{_SUFFIX}", 0))
+        .withColumn("suffix", F.regexp_extract("host", rf"(?<![^.]){_SUFFIX}", 0))
     )
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    rate = ((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2)
+    rate = ((total["bad"] or 0) + ASSUMED[0]) / ((total["n"] or 0) + ASSUMED[1])
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
@@ -92,7 +99,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict, reputation`` added.
 
-    A page counts as bad for its host when a rule blocks it.  The verdict is the
+    Only pages that a rule judges count for their host.  The verdict is the
     fitting rule's, else that of the host's reputation.  A null url, or one
     without ``://``, has an empty host, which has a reputation like any other.
     Columns named like a result are replaced.
@@ -100,8 +107,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     own = pages.drop("host", "path", "rule", "verdict", "reputation")
     read = own.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     judged = read.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    bad = F.coalesce(F.col("fit.verdict") == "block", F.lit(False))
-    known = host_reputation(judged.select("host", bad.alias("is_bad"))).select("host", F.col("rate").alias("reputation"), "lowest")
+    known = host_reputation(judged.select("host", (F.col("fit.verdict") == "block").alias("is_bad"))).select("host", F.col("rate").alias("reputation"), "lowest")
     by_host = F.when(F.col("lowest") > LIMIT, "block").otherwise("allow")
     return judged.join(known, "host", "left").select(
         *own.columns, "host", "path", F.col("fit.rule").alias("rule"),

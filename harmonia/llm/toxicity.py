@@ -273,7 +273,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has the score of a text without any telling word.
     Columns named like a result are replaced.
     """
-    carried = [c for c in documents.columns if c not in ("text", "score", "predicted")]
+    carried = W.columns_without(documents, "text", "score", "predicted")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model.letters)

@@ -164,6 +164,12 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def columns_without(documents: DataFrame, *replaced: str) -> list[str]:
+    """The columns of ``documents`` but for those that are replaced; as in Spark, names are compared without case."""
+    gone = {name.lower() for name in replaced}
+    return [c for c in documents.columns if c.lower() not in gone]
+
+
 def keep_documents(documents: DataFrame, keeps: Callable[[Texts], np.ndarray], rows: int = 4096) -> DataFrame:
     """The rows of ``documents``, with all their columns, for which ``keeps`` gives true; it judges block by block."""
 

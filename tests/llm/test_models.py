@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 
 from harmonia.llm import jobs
 from harmonia.llm.language import identify_language, learn_languages
-from harmonia.llm.licenses import NoticeSearch, scan_licenses
+from harmonia.llm.licenses import NOTICES, NoticeSearch, scan_licenses
 from harmonia.llm.likelihood import score_likelihood
 from harmonia.llm.packed import bits_for, default_tokenizer, pack, read_packed, unpack, write_packed
 from harmonia.llm.pieces import default_model, encode_pieces, piece_encoder
 from harmonia.llm.recurrent import END, document_log_probabilities, new_model, train
-from harmonia.llm.reputation import judge_urls
+from harmonia.llm.quality import judge_quality
+from harmonia.llm.reputation import host_reputation, judge_urls
 from harmonia.llm.toxicity import Restorer, learn_toxicity, score_toxicity, suspicious_spans
 from harmonia.llm.words import LOWER
 from tests.conftest import data_dir
@@ -81,6 +84,61 @@ def test_language_of_held_out_documents(spark, odd, nothing):
     assert {r.lang_pred for r in identify_language(odd, learn_languages(nothing)).collect()} == {"und"}
 
 
+def test_language_of_few_texts_in_many_copies(spark):
+    # Made-up languages: one has five texts only, each copied a thousand times.
+    many = [(f"{passage(i, 30)}", "aa") for i in range(600)]
+    few = [(" ".join(f"{w}qu zox{w[::-1]}" for w in passage(i, 30).split()), "bb") for i in range(5)]
+    labelled = spark.createDataFrame([*many, *few * 1000], "text string, lang string")
+    model = learn_languages(labelled, per_language=100)
+    assert set(model.languages) == {"aa", "bb"}
+    assert {r.lang_pred for r in identify_language(spark.createDataFrame(few, "text string, lang string"), model).collect()} == {"bb"}
+
+
+def edits_between(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_misspelt_notices_against_edit_distances():
+    # Made-up misspellings.
+    rng, search = random.Random(4), NoticeSearch()
+    for _ in range(200):
+        text, planted = "", []
+        for notice in rng.sample(NOTICES, 3):
+            written = notice.text
+            for _ in range(rng.randint(0, notice.edits)):
+                at = rng.randrange(len(written))
+                written = written[:at] + rng.choice(["", "z", "z" + written[at]]) + written[at + 1 :]
+            text += rng.choice(["", "x, ", " 12. "])
+            planted.append((len(text), len(text) + len(written), notice))
+            text += written
+        found = search.find(text)
+        for label, start, end, edits in found:
+            assert edits == min(edits_between(n.text, text[start:end]) for n in NOTICES if n.label == label)
+        for start, end, notice in planted:
+            worst = edits_between(notice.text, text[start:end])
+            assert any(s[1] < end and s[2] > start and s[3] <= worst for s in found), (text, notice, found)
+    both = search.find("al rights reservd. all rights reserved")
+    assert [(s[1], s[3]) for s in both] == [(0, 2), (19, 0)]
+
+
+def test_long_texts_full_of_notices_take_linear_time():
+    began = time.perf_counter()
+    assert len(NoticeSearch().find("".join(f"al rights reservd {i} " for i in range(40_000)))) == 40_000
+    assert time.perf_counter() - began < 60
+
+
+def test_results_replace_columns_named_alike_in_other_case(spark):
+    rows = spark.createDataFrame([(1, "some words here", 7, 8, 9)], "doc_id long, text string, Kept int, SCORE int, N_Words int")
+    for found in (judge_quality(rows), scan_licenses(rows), score_toxicity(rows, learn_toxicity(rows, rows.selectExpr("doc_id", "0 as toxic"))), identify_language(rows, learn_languages(rows.withColumn("lang", F.lit("aa"))))):
+        names = [c.lower() for c in found.columns]
+        assert len(names) == len(set(names)) and found.count() == 1
+
+
 def test_license_notices(spark, odd, nothing):
     search = NoticeSearch()
     text = "x. this is lisensed under teh apache licence, version 2.0. al rights reservd"
@@ -104,6 +162,17 @@ def test_urls(spark):
     bad = [(i, f"x://bad.net/{'fr' if i else 'de'}/{i}") for i in range(200)]
     assert {r.verdict for r in judge_urls(spark.createDataFrame(bad, "page_id long, url string")).collect()} == {"block"}
     assert judge_urls(pages.limit(0)).count() == 0
+    mixed = [(i, f"x://bad.net/{'fr' if i < 50 else 'de'}/{i}") for i in range(110)] + [(200 + i, f"x://www.good.com/{i}") for i in range(110)]
+    judged = judge_urls(spark.createDataFrame(mixed * 2, "page_id long, url string"))
+    assert {(r.host, r.verdict) for r in judged.collect()} == {("bad.net", "block"), ("www.good.com", "allow")}
+
+
+def test_reputation_is_inherited_from_the_registered_domain(spark):
+    rows = [(f"www.{'bad' if i % 2 else 'good'}.co.uk", bool(i % 2)) for i in range(400)]
+    rows += [("m.bad.co.uk", None), ("m.good.co.uk", None), ("co.uk", None), ("taco.uk", None), ("", None)]
+    found = {r.host: r.rate for r in host_reputation(spark.createDataFrame(rows, "host string, is_bad boolean")).collect()}
+    assert len(found) == 7 and found["m.bad.co.uk"] > 0.9 and found["m.good.co.uk"] < 0.1
+    assert all(0.3 < found[host] < 0.7 for host in ("co.uk", "taco.uk", ""))
 
 
 def test_disguised_words_are_restored():
