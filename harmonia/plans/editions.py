@@ -44,6 +44,11 @@ class Layout:
             return F.array().cast("array<bigint>")
         return F.array(*[e.cast("bigint") for e in self.exprs])
 
+    def finds_any(self) -> Column:
+        """Whether a header has at least one of the columns asked for."""
+        places = [e for key, e in zip(self._keys, self.exprs, strict=True) if key[0] != "block_len"]
+        return F.exists(F.array(*places), lambda at: at > 0)
+
     def _position(self, key: tuple, expr: Column) -> Column:
         if key not in self._keys:
             self._keys[key] = len(self.exprs)
@@ -281,6 +286,16 @@ EDITIONS: dict[int, Spec] = {
 }
 
 
+def headers_without_questions(headers: DataFrame) -> DataFrame:
+    """The rows of ``headers`` that have none of the columns their edition's answers come from."""
+    asked = F.lit(True)
+    for year, spec in EDITIONS.items():
+        layout = Layout()
+        spec(layout, False)
+        asked = F.when(F.col("year") == year, layout.finds_any()).otherwise(asked)
+    return headers.filter(~asked)
+
+
 def adapt_year(values: DataFrame, headers: DataFrame, year: int, corrected: bool = False) -> DataFrame:
     """Conform one edition's data records to the canonical columns.
 

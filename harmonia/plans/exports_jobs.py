@@ -13,7 +13,7 @@ from harmonia.functions.recode import amount_in_currency, pay_band
 from harmonia.operators import marts
 from harmonia.operators.joins import join_small
 from harmonia.operators.medians import exact_medians
-from harmonia.plans.editions import EDITIONS, adapt_year, adapt_years
+from harmonia.plans.editions import EDITIONS, adapt_year, adapt_years, headers_without_questions
 from harmonia.schema import FIRST_YEAR, LAST_YEAR
 from harmonia.sources import exports as X
 from harmonia.sources.tables import load_table, new_root, publish, staging_path, stored_once, write_table
@@ -154,7 +154,7 @@ def ingest_exports(
     each edition's adapter reads only its own partition.  A missing or
     failing edition is reported and never stops the others.  An edition
     fails too when a file's header lacks a column that its answers come
-    from.  A failed edition leaves its previously stored table untouched.
+    from, or has none of the questions of its edition.  A failed edition leaves its previously stored table untouched.
     """
     stage_path = staging_path(spark, "export_values", out_dir)
     X.data_values(records, (start, end)).write.mode("overwrite").partitionBy("year").parquet(stage_path)
@@ -164,6 +164,7 @@ def ingest_exports(
     headers = spark.read.parquet(headers_path)
     present = {r["year"] for r in headers.select("year").distinct().collect() if r["year"] is not None}
     incomplete = {r["year"] for r in X.header_check(records).filter("not ok").select("year").distinct().collect()}
+    incomplete |= {r["year"] for r in headers_without_questions(headers).select("year").distinct().collect()}
 
     status = []
     for year in range(start, end + 1):

@@ -299,7 +299,8 @@ def reload_single_year_job(
     """Rebuild one edition's fact partition and mart rows after the edition is re-issued.
 
     Only partition ``year`` of the stored fact and of both marts is
-    rewritten (dynamic partition overwrite); other editions stay untouched.
+    rewritten (dynamic partition overwrite); other editions stay untouched.  An
+    edition that has been withdrawn, so that no rows are left, is emptied.
     Without ``out_dir`` the latest complete version is changed.  When no models
     have been stored yet, a full build is run first.
     """
@@ -317,6 +318,13 @@ def reload_single_year_job(
     for name, mart in (("language_users", used), ("language_interest", wanted)):
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(table_path(spark, name, root)))
+    if one_year.isEmpty():
+        # A dynamic overwrite replaces only partitions that it has rows for.
+        for name in ("fact", "language_users", "language_interest"):
+            path = table_path(spark, name, root)
+            none = spark.read.parquet(path).drop("year").limit(0)
+            none.write.mode("overwrite").parquet(f"{path}/year={year}")
+        stored = spark.read.parquet(fact_path).filter(F.col("year") == year)
     return stored.select(
         "respondent_id", F.col("year").cast("bigint").alias("year"), "country", "prog_language_proficient_in"
     )

@@ -9,10 +9,14 @@ stopping; pass ``{"processingTime": "1 minute"}`` to keep the job running.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import islice
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from harmonia.functions.languages import USED_PREFIX
 from harmonia.operators import marts
@@ -89,44 +93,92 @@ def stream_language_counts(
 
 # --- incremental export ingest ---------------------------------------------------
 
+#: Each file's records are held in this many parts, so that a large file is spread over tasks.
+PARTS = 32
+#: Rows handed on at once when held records are released.
+RELEASED_ROWS = 10_000
+RECORDS = "file_path string, record_no bigint, record string"
+
+
+class HeldRecords(StatefulProcessor):
+    """Holds one part of a file's records until the file's header is known, then hands them on and forgets them.
+
+    What stays is the header.  It is handed on as record 0 with every lot of records.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._header = handle.getValueState("header", "record string")
+        self._held = handle.getListState("held", "record_no bigint, record string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        def lot(records: list[tuple]) -> pd.DataFrame:
+            numbers, texts = zip(*records, strict=True)
+            return pd.DataFrame({"file_path": key[0], "record_no": numbers, "record": texts})
+
+        header = self._header.get()[0] if self._header.exists() else None
+        handed_on = False
+        for frame in rows:
+            heads = frame.loc[frame["record_no"] == 0, "record"]
+            if header is None and len(heads):
+                header = min(heads)
+                self._header.update((header,))
+                if self._held.exists():
+                    held = self._held.get()
+                    while records := list(islice(held, RELEASED_ROWS)):
+                        handed_on = True
+                        yield lot(records)
+                    self._held.clear()
+            arrived = frame.loc[frame["record_no"] > 0, ["record_no", "record"]]
+            records = list(zip(arrived["record_no"].tolist(), arrived["record"].tolist(), strict=True))
+            if records and header is None:
+                self._held.appendList(records)
+            elif records:
+                handed_on = True
+                yield lot(records)
+        if handed_on:
+            yield lot([(0, header)])
+
+    def close(self) -> None:
+        pass
+
+
 def stream_new_exports(
     spark: SparkSession, source: str, out_dir: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Conform export records as they arrive and append them to the yearly table.
 
-    Records whose file header is not known yet are stored once, in the
-    waiting table, and released by the batch that brings the header.  Every
-    output of batch ``n`` is written to a partition named for ``n`` and
-    replaced whole if the batch is run again after a restart, so no record
-    is lost or written twice.
+    Records whose file header is not known yet wait in the stream's state, which
+    drops them once they are released.  The output of batch ``n`` is written to a
+    partition named for ``n`` and replaced whole if the batch is run again after
+    a restart, so no record is lost or written twice.  Rows without a file path,
+    a record number or a record are passed over.
     """
-    stream = _read_stream(spark, source, max_files_per_trigger)
+    stream = _read_stream(spark, source, max_files_per_trigger).select("file_path", "record_no", "record").dropna()
+    every_part = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    part = F.when(F.col("record_no") == 0, every_part).otherwise(F.array(F.pmod("record_no", F.lit(PARTS)).cast("int")))
+    ready = stream.withColumn("part", F.explode(part)).groupBy("file_path", "part").transformWithStateInPandas(
+        HeldRecords(), RECORDS, "Append", "None")
 
-    state = _state_dir(spark, "new_exports", source, out_dir)
-    headers_dir, waiting_dir = f"{state}/headers", f"{state}/waiting"
+    state = _state_dir(spark, "held_exports", source, out_dir)
     out_table = _output_dir(spark, "yearly_surveys", source, out_dir)
 
-    def put(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
-        (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *partitions).parquet(path))
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("file_path", "record_no", "record")
-        put(records.filter(F.col("record_no") == 0), batch_id, headers_dir)
-        headers = _stored(spark, headers_dir, STAGED).filter(F.col("batch") <= batch_id)
-        known = headers.groupBy("file_path").agg(F.min("batch").alias("since"), F.min_by("record", "batch").alias("record"))
-
-        arrived = records.filter(F.col("record_no") > 0)
-        put(arrived.join(known, "file_path", "left_anti"), batch_id, waiting_dir)
-        released = _stored(spark, waiting_dir, STAGED).filter(F.col("batch") < batch_id).drop("batch").join(
-            known.filter(F.col("since") == batch_id), "file_path", "left_semi")
-        ready = arrived.join(known, "file_path", "left_semi").unionByName(released)
-        heads = known.select("file_path", F.lit(0).cast("bigint").alias("record_no"), "record")
-        put(conform_records(ready.unionByName(heads)), batch_id, out_table, "year")
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/checkpoint")
-    _run(writer, trigger)
+        # Kept for this batch: a plan that read the state twice would update it twice.
+        batch.persist()
+        heads = batch.filter("record_no = 0").groupBy("file_path", "record_no").agg(F.min("record").alias("record"))
+        conformed = conform_records(batch.filter("record_no > 0").unionByName(heads))
+        (conformed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "year").parquet(out_table))
+        batch.unpersist()
+
+    writer = ready.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/checkpoint")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(writer, trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return _stored(spark, out_table, f"{CONFORMED}, batch int").drop("batch")
 
 
@@ -140,7 +192,7 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-STAGED = "file_path string, record_no bigint, record string, batch int"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 CONFORMED = "file_path string, record_no bigint, year int, " + ", ".join(f"{c} string" for c in ANSWER_COLUMNS)
 
 

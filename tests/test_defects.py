@@ -48,6 +48,25 @@ def test_edition_without_needed_columns_fails(spark, tmp_path):
     assert [tuple(r) for r in status] == [(2018, "missing", 0), (2019, "failed", 0)]
 
 
+def test_early_edition_without_its_questions_fails(spark, tmp_path):
+    rows = [("2011-survey/a.csv", 0, "Nothing,Known"), ("2011-survey/a.csv", 1, "a,b"), ("2011-survey/a.csv", 2, "1,2")]
+    records = spark.createDataFrame(rows, "file_path string, record_no long, record string")
+    assert [tuple(r) for r in ingest_exports(spark, records, 2011, 2011, str(tmp_path / "out")).collect()] == [(2011, "failed", 0)]
+
+
+def test_reload_of_a_withdrawn_edition_empties_it(spark, tmp_path):
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/year_responses.parquet")
+    source.write.parquet(f"{tmp_path}/in/year_responses.parquet")
+    source.filter("year != 2019").write.parquet(f"{tmp_path}/less/year_responses.parquet")
+    out, full = str(tmp_path / "out"), str(tmp_path / "full")
+    models.build_survey_models_job(spark, f"{tmp_path}/in", out)
+    assert models.reload_single_year_job(spark, f"{tmp_path}/less", 2019, out).count() == 0
+    models.build_survey_models_job(spark, f"{tmp_path}/less", full)
+    for name in ("fact", "language_users", "language_interest"):
+        left, want = spark.read.parquet(f"{out}/{name}"), spark.read.parquet(f"{full}/{name}")
+        assert left.count() == want.count() and left.exceptAll(want.select(left.columns)).count() == 0
+
+
 def test_reload_changes_only_the_reissued_edition(spark, tmp_path):
     source = spark.read.parquet(f"{data_dir('sf0.001')}/year_responses.parquet")
     folder = tmp_path / "in"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -49,6 +51,24 @@ def test_new_exports_hold_records_until_header(spark, scratch):
     assert sorted(map(repr, again.collect())) == want
 
 
+def held(spark, target: str) -> int:
+    """How many records wait in the state of the export stream below ``target``."""
+    [checkpoint] = Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/streams/held_exports-{jobs._key(f'{target}/src/*')}/checkpoint")
+    return spark.read.format("statestore").option("stateVarName", "held").load(str(checkpoint)).count()
+
+
+def test_released_records_leave_the_state(spark, scratch):
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/export_records.parquet")
+    target = f"{scratch}/stream-state"
+    records.filter("record_no > 0").write.parquet(f"{target}/src/a=0")
+    assert jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target).count() == 0
+    assert held(spark, target) == records.filter("record_no > 0").count()
+    records.filter("record_no = 0").write.parquet(f"{target}/src/a=1")
+    got = jobs.stream_new_exports(spark, f"{target}/src/*", out_dir=target)
+    assert held(spark, target) == 0
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, conform_records(records).select(*got.columns).collect()))
+
+
 def test_new_exports_survive_a_stop_inside_a_batch(spark, scratch, monkeypatch):
     records = spark.read.parquet(f"{data_dir('sf0.001')}/export_records.parquet")
     target = f"{scratch}/stream-stopped"
