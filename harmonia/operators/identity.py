@@ -8,6 +8,9 @@ number of rows of the same edition in earlier blocks) is added.  Offsets are
 computed from a per-block count table whose size is the number of blocks,
 not the number of rows; it is broadcast after its size is checked.  The result depends only on the data, never on how
 rows are stored or split.
+
+Blocks are small, and rows are dealt to as many tasks as there are blocks, so
+what one task reads and sorts stays the same however many responses there are.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from harmonia.operators.joins import bounded, join_small
 
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
+DEFAULT_ROWS_PER_BLOCK = 100_000
 
 
 def split_into_blocks(df: DataFrame, group_col: str, order_col: str, rows_per_block: int) -> tuple[DataFrame, DataFrame]:
@@ -44,6 +47,18 @@ def split_into_blocks(df: DataFrame, group_col: str, order_col: str, rows_per_bl
         blocked = join_small(blocked, cuts, [group_col, "_block"], "left").withColumn("_block", path).drop("_lo", "_width")
 
 
+def deal_by_block(df: DataFrame, group_col: str, order_col: str, rows_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``_offset`` and the rows of each block in one task, and the table ``group_col, _hi, _offset`` of blocks.
+
+    ``_offset`` is the number of rows of the group in earlier blocks, so it also tells its blocks apart.
+    """
+    blocked, blocks = split_into_blocks(df, group_col, order_col, rows_per_block)
+    before = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    placed = join_small(blocked, offsets.select(group_col, "_block", "_offset"), [group_col, "_block"]).drop("_block")
+    return placed.repartition(max(1, blocks.count()), group_col, "_offset"), offsets.select(group_col, "_hi", "_offset")
+
+
 def number_rows(
     df: DataFrame,
     group_col: str = "year",
@@ -57,17 +72,9 @@ def number_rows(
     value of ``order_col`` have no position and are left out.
     """
     placed = df.filter(F.col(group_col).isNotNull() & F.col(order_col).isNotNull())
-    blocked, blocks = split_into_blocks(placed, group_col, order_col, rows_per_block)
-    before = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        group_col, "_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    in_block = Window.partitionBy(group_col, "_block").orderBy(order_col)
-    return (
-        join_small(blocked, offsets, [group_col, "_block"])
-        .withColumn(out_col, (F.row_number().over(in_block) + F.col("_offset")).cast("bigint"))
-        .drop("_block", "_offset")
-    )
+    dealt, _ = deal_by_block(placed, group_col, order_col, rows_per_block)
+    in_block = Window.partitionBy(group_col, "_offset").orderBy(order_col)
+    return dealt.withColumn(out_col, (F.row_number().over(in_block) + F.col("_offset")).cast("bigint")).drop("_offset")
 
 
 def respondent_id(year: Column, n: Column) -> Column:

@@ -181,3 +181,12 @@ def test_slim_plans_read_only_what_they_count(spark):
     folder = data_dir("sf0.001")
     assert "prog_language_desired" not in plan(analysis.language_share_per_year_job(spark, folder)).split("Relation")[0]
     assert "map_from_arrays" not in plan(exports_jobs.pay_band_from_amount_job(spark, folder))
+
+
+def _rows_of_fullest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_large_edition_is_numbered_in_many_tasks(spark):
+    rows = spark.range(1, 1_000_001).select(F.lit(2018).alias("year"), F.col("id").alias("response_no"))
+    assert _rows_of_fullest_task(number_rows(rows)) <= 500_000
