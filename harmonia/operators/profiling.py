@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harmonia.operators.identity import DEFAULT_ROWS_PER_BLOCK, split_into_blocks
+from harmonia.operators.identity import DEFAULT_ROWS_PER_BLOCK, deal_by_block
 from harmonia.operators.joins import join_small
 from harmonia.operators.topk import top_k_per_group
 from harmonia.schema import ANSWER_COLUMNS, CANONICAL_COLUMNS
@@ -78,17 +78,21 @@ def with_previous(responses: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_B
     """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response).
 
     The previous response is looked up inside a block of the edition; a block's
-    first response is compared with the last one of the block before.
+    first response is compared with the last one of the block before, which is
+    joined after the rows are dealt, so that they are dealt without it.
     """
     placed = responses.select("response_no", *CANONICAL_COLUMNS).filter("year is not null and response_no is not null")
-    blocked, _ = split_into_blocks(placed, "year", "response_no", rows_per_block)
+    dealt, blocks = deal_by_block(placed, "year", "response_no", rows_per_block)
     response = F.struct("response_no", F.struct(*ANSWER_COLUMNS).alias("answers"))
-    lasts = blocked.groupBy("year", "_block").agg(F.max_by(response, "response_no").alias("_last"))
-    before = F.lag("_last").over(Window.partitionBy("year").orderBy("_block"))
-    joined = join_small(blocked, lasts.select("year", "_block", before.alias("_before")), ["year", "_block"])
-    inside = F.lag(response).over(Window.partitionBy("year", "_block").orderBy("response_no"))
+    ends = join_small(placed, blocks.withColumnRenamed("_hi", "response_no"), ["year", "response_no"])
+    lasts = ends.groupBy("year", "_offset").agg(F.max_by(response, "response_no").alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("year").orderBy("_offset"))
+    inside = F.lag(response).over(Window.partitionBy("year", "_offset").orderBy("response_no"))
+    joined = join_small(
+        dealt.withColumn("_inside", inside), lasts.select("year", "_offset", before.alias("_before")), ["year", "_offset"]
+    )
     return (
-        joined.withColumn("_previous", F.coalesce(inside, F.col("_before")))
+        joined.withColumn("_previous", F.coalesce("_inside", "_before"))
         .withColumn("previous_response_no", F.col("_previous.response_no"))
         .withColumn("_same", F.struct(*ANSWER_COLUMNS).eqNullSafe(F.col("_previous.answers")))
     )

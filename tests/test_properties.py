@@ -10,6 +10,7 @@ from harmonia.operators.joins import join_small
 from harmonia.operators.profiling import with_previous
 from harmonia.operators.topk import top_k_per_group
 from harmonia.plans import analysis, exports_jobs, models
+from harmonia.schema import ANSWER_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -190,3 +191,15 @@ def _rows_of_fullest_task(df):
 def test_a_large_edition_is_numbered_in_many_tasks(spark):
     rows = spark.range(1, 1_000_001).select(F.lit(2018).alias("year"), F.col("id").alias("response_no"))
     assert _rows_of_fullest_task(number_rows(rows)) <= 500_000
+
+
+def _made_up_responses(spark, n):
+    """Made-up answers for the test: each response repeats the one before, except every tenth."""
+    answers = [F.floor(F.col("id") / 10).cast("string").alias(c) for c in ANSWER_COLUMNS]
+    return spark.range(n).select(F.col("id").alias("response_no"), F.lit(2018).alias("year"), *answers)
+
+
+def test_a_large_edition_is_compared_in_many_tasks(spark):
+    compared = with_previous(_made_up_responses(spark, 1_000_000)).filter("_same")
+    assert compared.count() == 900_000
+    assert _rows_of_fullest_task(compared) <= 450_000
