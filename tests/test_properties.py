@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from harmonia.operators.identity import number_rows, split_into_blocks
 from harmonia.operators.joins import join_small
-from harmonia.operators.profiling import with_previous
+from harmonia.operators.profiling import first_submissions, with_previous
 from harmonia.operators.topk import top_k_per_group
 from harmonia.plans import analysis, exports_jobs, models
 from harmonia.schema import ANSWER_COLUMNS
@@ -203,3 +205,11 @@ def test_a_large_edition_is_compared_in_many_tasks(spark):
     compared = with_previous(_made_up_responses(spark, 1_000_000)).filter("_same")
     assert compared.count() == 900_000
     assert _rows_of_fullest_task(compared) <= 450_000
+
+
+def test_responses_are_dealt_without_the_one_before(spark):
+    plan = first_submissions(_made_up_responses(spark, 100))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    depth = plan[at].index("RepartitionByExpression")
+    dealt = [plan[at], *takewhile(lambda line: not line[:depth].strip(" :+-"), plan[at + 1:])]
+    assert "_before" not in "".join(dealt)
