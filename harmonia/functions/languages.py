@@ -140,23 +140,36 @@ def list_masks(std: Column, corrected: bool = False) -> tuple[Column, Column]:
     return token_mask(tokens, alias_bits()), token_mask(tokens, veto_bits())
 
 
-def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str, corrected: bool = False) -> list[Column]:
-    """The nineteen flag columns over already-computed list and mask columns.
+NO_LIST = -1
+
+
+def language_mask(std: Column, corrected: bool = False) -> Column:
+    """The bits of the languages a standardised list names, without vetoed ones; ``NO_LIST`` if it is NULL or empty."""
+    hits, vetoes = list_masks(std, corrected)
+    named = hits if corrected else hits.bitwiseAND(F.bitwise_not(vetoes))
+    return F.when(std.isNull() | (std == F.lit("")), F.lit(NO_LIST).cast("bigint")).otherwise(named)
+
+
+def mask_flags(mask: str, prefix: str, corrected: bool = False) -> list[Column]:
+    """The nineteen flag columns over a :func:`language_mask`, given as SQL text (a column's name, best of all).
 
-    Same rule as :func:`language_flag`, written as SQL expressions so that
-    building the nineteen columns costs one parser call each.
+    Same rule as :func:`language_flag`, written as short SQL expressions: building
+    a column costs one parser call, and the code generated for all flags of a
+    response stays small enough for the JVM to compile.
     """
     miss = "0L" if corrected else "CAST(NULL AS BIGINT)"
-    out = []
-    for lang in LANGUAGES:
-        bit = f"{_bit(lang)}L"
-        hit = f"(`{hits_col}` & {bit}) != 0"
-        if not corrected:
-            hit += f" AND (`{vetoes_col}` & {bit}) = 0"
-        sql = (f"CASE WHEN `{std_col}` IS NULL OR `{std_col}` = '' THEN 0L "
-               f"WHEN {hit} THEN 1L ELSE {miss} END")
-        out.append(F.expr(sql).alias(prefix + lang.suffix))
-    return out
+    return [
+        F.expr(f"CASE WHEN {mask} = {NO_LIST}L THEN 0L WHEN ({mask} & {_bit(lang)}L) != 0 THEN 1L ELSE {miss} END")
+        .alias(prefix + lang.suffix)
+        for lang in LANGUAGES
+    ]
+
+
+def flag_columns(std_col: str, hits_col: str, vetoes_col: str, prefix: str, corrected: bool = False) -> list[Column]:
+    """The nineteen flag columns over already-computed list, hit and veto columns."""
+    named = f"`{hits_col}`" if corrected else f"(`{hits_col}` & ~`{vetoes_col}`)"
+    mask = f"(CASE WHEN `{std_col}` IS NULL OR `{std_col}` = '' THEN {NO_LIST}L ELSE {named} END)"
+    return mask_flags(mask, prefix, corrected)
 
 
 def used_flag_names() -> list[str]:

@@ -113,8 +113,7 @@ def language_cooccurrence_per_year(responses: DataFrame) -> DataFrame:
     ever expanded into pairs, so the cost does not grow with list length.
     """
     std = marts.standardized_lists(responses, ["year"])
-    used = F.when(F.col("used_std").isNull() | (F.col("used_std") == ""), F.lit(0).cast("bigint")).otherwise(
-        F.col("_used_hits").bitwiseAND(F.bitwise_not(F.col("_used_vetoes"))))
+    used = F.greatest(F.col("_used_mask"), F.lit(0).cast("bigint"))
     masks = std.select("year", used.alias("mask")).groupBy("year", "mask").agg(F.count(F.lit(1)).alias("n"))
     index = {lang.suffix: i for i, lang in enumerate(LANGUAGES)}
     pairs = F.array(*[

@@ -16,8 +16,8 @@ from harmonia.functions.languages import (
     LANGUAGES,
     USED_PREFIX,
     WANTED_PREFIX,
-    flag_columns,
-    list_masks,
+    language_mask,
+    mask_flags,
     standardize_list,
 )
 from harmonia.functions.normalize import NORMALIZERS
@@ -32,34 +32,33 @@ FACT_NORMALISED = ["age", "country", "sex", "education", "occupation", "annual_c
                    "job_satisfaction", "os_used"]
 
 
-def standardized_lists(df: DataFrame, keep: list[str], corrected: bool = False) -> DataFrame:
-    """Project ``keep`` plus the standardised language lists and their tokens.
+def standardized_lists(df: DataFrame, keep: list[str], corrected: bool = False,
+                       replace: dict[str, Column] | None = None) -> DataFrame:
+    """Project ``keep`` plus the standardised language lists and the masks of the languages they name.
 
-    The token masks are their own projection so that each list is split and
+    The masks are their own projection so that each list is split and
     scanned once per row and the nineteen flags of a list are bit tests.
+    Columns in ``replace`` are worked out in that projection too: Spark cuts its
+    code into small methods, while long rules next to the flags would make one
+    method that the JVM only interprets.
     """
-    used = standardize_list(F.col(USED_SOURCE))
-    wanted = standardize_list(F.col(WANTED_SOURCE))
-    used_hits, used_vetoes = list_masks(F.col("used_std"), corrected)
-    wanted_hits, wanted_vetoes = list_masks(F.col("desired_std"), corrected)
     return df.select(
         *keep,
-        used.alias("used_std"),
-        wanted.alias("desired_std"),
+        standardize_list(F.col(USED_SOURCE)).alias("used_std"),
+        standardize_list(F.col(WANTED_SOURCE)).alias("desired_std"),
     ).withColumns({
-        "_used_hits": used_hits,
-        "_used_vetoes": used_vetoes,
-        "_desired_hits": wanted_hits,
-        "_desired_vetoes": wanted_vetoes,
+        "_used_mask": language_mask(F.col("used_std"), corrected),
+        "_desired_mask": language_mask(F.col("desired_std"), corrected),
+        **(replace or {}),
     })
 
 
 def used_flags(std: DataFrame, corrected: bool = False) -> list[Column]:
-    return flag_columns("used_std", "_used_hits", "_used_vetoes", USED_PREFIX, corrected)
+    return mask_flags("_used_mask", USED_PREFIX, corrected)
 
 
 def wanted_flags(std: DataFrame, corrected: bool = False) -> list[Column]:
-    return flag_columns("desired_std", "_desired_hits", "_desired_vetoes", WANTED_PREFIX, corrected)
+    return mask_flags("_desired_mask", WANTED_PREFIX, corrected)
 
 
 def language_flags(responses: DataFrame, which: str, keep: list[str], corrected: bool = False) -> DataFrame:
@@ -71,14 +70,18 @@ def language_flags(responses: DataFrame, which: str, keep: list[str], corrected:
 
 def survey_fact(responses: DataFrame, corrected: bool = False) -> DataFrame:
     """Respondent-level fact: ids, copied answers, normalised answers and 38 flags."""
-    ided = with_respondent_ids(responses)
+    return fact_of_numbered(with_respondent_ids(responses), corrected)
+
+
+def fact_of_numbered(ided: DataFrame, corrected: bool = False) -> DataFrame:
+    """The fact as one projection of responses that have their respondent ids."""
     keep = ["respondent_id", "year", *FACT_COPIED, *FACT_NORMALISED]
-    std = standardized_lists(ided, keep, corrected)
+    std = standardized_lists(ided, keep, corrected, {c: NORMALIZERS[c](F.col(c)) for c in FACT_NORMALISED})
     return std.select(
         "respondent_id",
         F.col("year").cast("bigint").alias("year"),
         *FACT_COPIED,
-        *[NORMALIZERS[c](F.col(c)).alias(c) for c in FACT_NORMALISED],
+        *FACT_NORMALISED,
         *used_flags(std, corrected),
         *wanted_flags(std, corrected),
     )

@@ -22,7 +22,16 @@ from harmonia.operators import marts
 from harmonia.operators.frames import filter_years, unified_responses
 from harmonia.operators.identity import with_respondent_ids
 from harmonia.schema import CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR
-from harmonia.sources.tables import load_table, new_root, output_root, publish, table_path, write_partitioned, write_table
+from harmonia.sources.tables import (
+    deal_in_order,
+    load_table,
+    new_root,
+    output_root,
+    publish,
+    table_path,
+    write_partitioned,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -135,10 +144,9 @@ def desired_language_flags_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def survey_fact_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact, store it partitioned by year and clustered by country, return the stored rows."""
-    fact = marts.survey_fact(filter_years(responses(spark, tables_dir)))
+    yearly = filter_years(responses(spark, tables_dir))
     path = table_path(spark, "survey_fact", out_dir or new_root(spark))
-    # Rows leave the id window grouped by edition block, so no further shuffle is needed.
-    write_partitioned(fact, path, "year", ("country",), tiebreak="respondent_id", shuffle=False)
+    write_fact(unified_responses(yearly), yearly.count(), path)
     return _read_fact(spark, path)
 
 
@@ -186,16 +194,17 @@ NORMALISED_VIEWS = {
 
 def fact_from_unified(unified: DataFrame) -> DataFrame:
     """The fact as one projection of the stored unified table (ids already assigned)."""
-    keep = ["respondent_id", "year", *marts.FACT_COPIED, *marts.FACT_NORMALISED]
-    std = marts.standardized_lists(unified, keep)
-    return std.select(
-        "respondent_id",
-        F.col("year").cast("bigint").alias("year"),
-        *marts.FACT_COPIED,
-        *[N.NORMALIZERS[c](F.col(c)).alias(c) for c in marts.FACT_NORMALISED],
-        *marts.used_flags(std),
-        *marts.wanted_flags(std),
-    )
+    return marts.fact_of_numbered(unified)
+
+
+def write_fact(unified: DataFrame, rows: int, path: str, replace_partitions_only: bool = False) -> None:
+    """Store the fact of ``rows`` unified responses by year, each year in the order of its countries.
+
+    Responses are dealt out as they were given; flags and labels are worked out after that, once for each response.
+    """
+    dealt = deal_in_order(unified, rows, "year", N.normalize_country(F.col("country")), "respondent_id")
+    write_partitioned(fact_from_unified(dealt), path, "year", ("country",), tiebreak="respondent_id",
+                      replace_partitions_only=replace_partitions_only, shuffle=False)
 
 
 def marts_from_fact(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -234,7 +243,7 @@ def build_models(
     expose_normalised_views(unified)
 
     fact_path = table_path(spark, "fact", out_dir)
-    write_partitioned(fact_from_unified(unified), fact_path, "year", ("country",), tiebreak="respondent_id")
+    write_fact(unified, unified.count(), fact_path)
     fact = spark.read.parquet(fact_path)
     fact.createOrReplaceTempView("fact")
 

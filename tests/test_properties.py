@@ -213,3 +213,13 @@ def test_responses_are_dealt_without_the_one_before(spark):
     depth = plan[at].index("RepartitionByExpression")
     dealt = [plan[at], *takewhile(lambda line: not line[:depth].strip(" :+-"), plan[at + 1:])]
     assert "_before" not in "".join(dealt)
+
+
+def test_fact_is_stored_in_the_order_of_countries(spark, scratch):
+    out = f"{scratch}/fact-order"
+    models.survey_fact_job(spark, data_dir("sf0.01"), out_dir=out)
+    files = spark.read.parquet(f"{out}/survey_fact").groupBy("year", F.input_file_name().alias("file")).agg(
+        F.min(F.coalesce("country", F.lit(""))).alias("lo"), F.max(F.coalesce("country", F.lit(""))).alias("hi"))
+    ranges = sorted((r.year, r.lo, r.hi) for r in files.collect())
+    assert len(ranges) > 14
+    assert all(a[0] < b[0] or a[2] <= b[1] for a, b in zip(ranges, ranges[1:]))
