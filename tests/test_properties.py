@@ -223,3 +223,10 @@ def test_fact_is_stored_in_the_order_of_countries(spark, scratch):
     ranges = sorted((r.year, r.lo, r.hi) for r in files.collect())
     assert len(ranges) > 14
     assert all(a[0] < b[0] or a[2] <= b[1] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_long_rules_are_kept_apart_from_the_flags(spark):
+    numbered = _made_up_responses(spark, 10).withColumn("respondent_id", F.lit("a"))
+    plan = models.fact_from_unified(numbered)._jdf.queryExecution().optimizedPlan().toString()
+    flags, below = plan.split("\n", 1)
+    assert "Unknown" not in flags and "Unknown" in below
