@@ -319,15 +319,14 @@ def reload_single_year_job(
         build_models(spark, responses(spark, tables_dir), root)
 
     one_year = responses(spark, tables_dir).filter(F.col("year") == year)
-    fact = fact_from_unified(unified_responses(one_year))
-    write_partitioned(fact, fact_path, "year", ("country",), tiebreak="respondent_id",
-                      replace_partitions_only=True)
+    rows = one_year.count()
+    write_fact(unified_responses(one_year), rows, fact_path, replace_partitions_only=True)
     stored = spark.read.parquet(fact_path).filter(F.col("year") == year)
     used, wanted = marts_from_fact(stored)
     for name, mart in (("language_users", used), ("language_interest", wanted)):
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(table_path(spark, name, root)))
-    if one_year.isEmpty():
+    if not rows:
         # A dynamic overwrite replaces only partitions that it has rows for.
         for name in ("fact", "language_users", "language_interest"):
             path = table_path(spark, name, root)
