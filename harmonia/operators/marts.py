@@ -106,9 +106,15 @@ def long_counts(wide: DataFrame, ids: list[str], value_col: str) -> DataFrame:
 
 def language_totals(responses: DataFrame, which: str, total_col: str, corrected: bool = False) -> DataFrame:
     """Per edition 2011-2024 and language: responses whose flag is 1 (zero counts kept)."""
+    std = standardized_lists(filter_years(responses), ["year"], corrected)
+    return totals_of_masks(std, which, total_col, corrected)
+
+
+def totals_of_masks(std: DataFrame, which: str, total_col: str, corrected: bool = False) -> DataFrame:
+    """:func:`language_totals` of rows that have their ``year`` and the masks of :func:`standardized_lists`."""
     prefix = USED_PREFIX if which == "used" else WANTED_PREFIX
-    flags = language_flags(filter_years(responses), which, ["year"], corrected)
-    wide = count_flags_per_group(flags, ["year"], prefix)
+    flags = used_flags(std, corrected) if which == "used" else wanted_flags(std, corrected)
+    wide = count_flags_per_group(std.select("year", *flags), ["year"], prefix)
     return long_counts(wide, ["year"], total_col).select(
         F.col("year").cast("bigint").alias("year"), "language", F.col(total_col).cast("bigint").alias(total_col)
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.operators.identity import DEFAULT_ROWS_PER_BLOCK, deal_by_block
@@ -74,33 +76,44 @@ def preview_year_rows(responses: DataFrame, n: int = 20) -> DataFrame:
     return picked.select("response_no", *CANONICAL_COLUMNS)
 
 
-def with_previous(responses: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response).
+def answers_digest() -> Column:
+    """SHA-256 of a response's twelve answers, each written with its length: equal only if all answers are (NULL equals NULL)."""
+    sized = [F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)) for c in ANSWER_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(text, F.lit("-")) for text in sized]), 256))
+
+
+def with_previous(
+    responses: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each response with ``previous_response_no`` and ``_same`` (answers equal to the previous response), next to ``keep``.
 
+    Rows are dealt with a digest of their answers instead of the texts, so what is
+    shuffled and sorted does not grow with the length of the answers.
     The previous response is looked up inside a block of the edition; a block's
     first response is compared with the last one of the block before, which is
     joined after the rows are dealt, so that they are dealt without it.
     """
-    placed = responses.select("response_no", *CANONICAL_COLUMNS).filter("year is not null and response_no is not null")
-    dealt, blocks = deal_by_block(placed, "year", "response_no", rows_per_block)
-    response = F.struct("response_no", F.struct(*ANSWER_COLUMNS).alias("answers"))
+    placed = responses.filter("year is not null and response_no is not null")
+    digests = placed.select("response_no", "year", *keep, answers_digest().alias("_answers"))
+    dealt, blocks = deal_by_block(digests, "year", "response_no", rows_per_block)
     ends = join_small(placed, blocks.withColumnRenamed("_hi", "response_no"), ["year", "response_no"])
-    lasts = ends.groupBy("year", "_offset").agg(F.max_by(response, "response_no").alias("_last"))
+    last = F.struct("response_no", answers_digest().alias("_answers"))
+    lasts = ends.groupBy("year", "_offset").agg(F.max_by(last, "response_no").alias("_last"))
     before = F.lag("_last").over(Window.partitionBy("year").orderBy("_offset"))
-    inside = F.lag(response).over(Window.partitionBy("year", "_offset").orderBy("response_no"))
+    inside = F.lag(F.struct("response_no", "_answers")).over(Window.partitionBy("year", "_offset").orderBy("response_no"))
     joined = join_small(
         dealt.withColumn("_inside", inside), lasts.select("year", "_offset", before.alias("_before")), ["year", "_offset"]
     )
     return (
         joined.withColumn("_previous", F.coalesce("_inside", "_before"))
         .withColumn("previous_response_no", F.col("_previous.response_no"))
-        .withColumn("_same", F.struct(*ANSWER_COLUMNS).eqNullSafe(F.col("_previous.answers")))
+        .withColumn("_same", F.col("_answers").eqNullSafe(F.col("_previous._answers")))
     )
 
 
-def first_submissions(responses: DataFrame) -> DataFrame:
-    """Responses that do not repeat the previous response of their edition (canonical columns)."""
-    return with_previous(responses).filter(~F.col("_same")).select("response_no", *CANONICAL_COLUMNS)
+def first_submissions(responses: DataFrame, keep: Sequence[str] = ANSWER_COLUMNS) -> DataFrame:
+    """Responses that do not repeat the previous response of their edition, with the columns ``keep``."""
+    return with_previous(responses, keep=keep).filter(~F.col("_same")).select("response_no", "year", *keep)
 
 
 def repeated_submissions(responses: DataFrame) -> DataFrame:

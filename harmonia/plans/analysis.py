@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.operators import analytics as A
 from harmonia.operators import marts, profiling
+from harmonia.operators.frames import filter_years
 from harmonia.operators.pay import predict_pay_bands
 from harmonia.operators.technologies import technologies_per_year
 from harmonia.operators.unrecognised import unrecognised_answers
 from harmonia.plans.models import responses
+from harmonia.schema import CANONICAL_COLUMNS
 
 
 def answer_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,9 +150,13 @@ def repeated_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_language_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The yearly language-users mart with repeated submissions left out (each submission counted once)."""
-    firsts = profiling.first_submissions(responses(spark, tables_dir))
-    return marts.order_mart(marts.language_totals(firsts, "used", "total_user"), "total_user")
+    """The yearly language-users mart with repeated submissions left out (each submission counted once).
+
+    The languages of a list are found before the responses are compared, so its text need not be shuffled.
+    """
+    masked = marts.standardized_lists(filter_years(responses(spark, tables_dir)), ["response_no", *CANONICAL_COLUMNS])
+    firsts = profiling.first_submissions(masked, ["_used_mask"])
+    return marts.order_mart(marts.totals_of_masks(firsts, "used", "total_user"), "total_user")
 
 
 def emerging_technologies_job(spark: SparkSession, tables_dir: str) -> DataFrame:

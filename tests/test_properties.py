@@ -215,6 +215,23 @@ def test_responses_are_dealt_without_the_one_before(spark):
     assert "_before" not in "".join(dealt)
 
 
+def test_responses_are_dealt_without_their_texts(spark):
+    plan = analysis.deduplicated_language_users_job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    columns = plan.output().toString()
+    assert "year" in columns
+    assert not [c for c in ANSWER_COLUMNS if c in columns]
+
+
+def test_answers_repeat_only_if_each_of_them_does(spark):
+    # Made-up answers for the test: neighbours differ only in where a text ends or in NULL against text; the last repeats.
+    answers = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("", "a"), ("-", "a"), ("1:a", "a"), ("1:a", "a")]
+    rows = spark.createDataFrame([(i, 2018, *a) for i, a in enumerate(answers)], "response_no long, year int, country string, sex string")
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in ANSWER_COLUMNS[2:]})
+    assert [r.response_no for r in with_previous(rows).filter("_same").collect()] == [7]
+
+
 def test_fact_is_stored_in_the_order_of_countries(spark, scratch):
     out = f"{scratch}/fact-order"
     models.survey_fact_job(spark, data_dir("sf0.01"), out_dir=out)
