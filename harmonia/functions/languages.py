@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -60,11 +61,8 @@ def standardize_list(c: Column) -> Column:
     space.  Spaces next to ``;`` are kept, so ``'Python, SQL'`` becomes
     ``'python; sql'``.  NULL stays NULL and ``''`` stays ``''``.
     """
-    s = F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
-    s = F.lower(s)
-    s = F.translate(s, ",/", ";;")
-    s = F.regexp_replace(s, r";;+", ";")
-    return F.regexp_replace(s, r"(?U)\s+", " ")
+    s = F.regexp_replace(c, r"(?U)\s(?:\s+|(?<! ))", " ")  # runs, and single characters other than a space
+    return F.regexp_replace(F.lower(F.trim(s)), r"[,/;](?:[,/;]+|(?<!;))", ";")
 
 
 def list_tokens(std: Column, corrected: bool = False) -> Column:
@@ -100,12 +98,18 @@ def veto_bits() -> dict[str, int]:
     return out
 
 
-def token_mask(tokens: Column, bits: dict[str, int]) -> Column:
-    """OR of the bits of every token found in ``bits``: one pass over the tokens per row."""
+def token_mask(tokens: Column, bits: dict[str, int], finish: Callable[[Column], Column] | None = None) -> Column:
+    """OR of the bits of every token found in ``bits``, then ``finish``: one pass over the tokens per row.
+
+    Tokens are looked up only if they are known, as a map is searched from its start.
+    """
     keys, values = list(bits), list(bits.values())
     lookup = F.map_from_arrays(F.lit(keys), F.lit(values).cast("array<bigint>"))
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(tokens, zero, lambda acc, t: acc.bitwiseOR(F.coalesce(F.try_element_at(lookup, t), zero)))
+
+    def add(acc: Column, token: Column) -> Column:
+        return F.when(token.isin(keys), acc.bitwiseOR(F.try_element_at(lookup, token))).otherwise(acc)
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), add, finish)
 
 
 def language_flag(std: Column, hits: Column, vetoes: Column, lang: Language | str,
@@ -141,13 +145,22 @@ def list_masks(std: Column, corrected: bool = False) -> tuple[Column, Column]:
 
 
 NO_LIST = -1
+VETO_SHIFT = 32  # vetoes stand above the languages while a list is scanned
 
 
 def language_mask(std: Column, corrected: bool = False) -> Column:
     """The bits of the languages a standardised list names, without vetoed ones; ``NO_LIST`` if it is NULL or empty."""
-    hits, vetoes = list_masks(std, corrected)
-    named = hits if corrected else hits.bitwiseAND(F.bitwise_not(vetoes))
-    return F.when(std.isNull() | (std == F.lit("")), F.lit(NO_LIST).cast("bigint")).otherwise(named)
+    bits, finish = alias_bits(), None
+    if not corrected:
+        for token, vetoed in veto_bits().items():
+            bits[token] = bits.get(token, 0) | vetoed << VETO_SHIFT
+        named = F.lit((1 << VETO_SHIFT) - 1).cast("bigint")
+
+        def finish(found: Column) -> Column:
+            return found.bitwiseAND(F.bitwise_not(F.shiftright(found, VETO_SHIFT))).bitwiseAND(named)
+
+    return (F.when(std.isNull() | (std == F.lit("")), F.lit(NO_LIST).cast("bigint"))
+            .otherwise(token_mask(list_tokens(std, corrected), bits, finish)))
 
 
 def mask_flags(mask: str, prefix: str, corrected: bool = False) -> list[Column]:

@@ -40,19 +40,21 @@ COUNTRY_ALIASES = [
 SEX_KEPT = ["Male", "Female", "Prefer not to disclose"]
 SEX_OTHER = ["Transgender", "Non-binary", "Multiple", "Other"]
 
-# Education rules on lower-cased text, in order.  Rules 2-4 match whole words.
+# Education rules on lower-cased text, in order.  The first three match whole words; the texts
+# after the pattern are cheap to look for, and no match is without one of them.
 EDUCATION_WORD_RULES = [
-    ("Associate Degree", r"\b(associate|associates)\b"),
-    ("Bachelor's Degree", r"\b(b\.?s\.?|bachelor|bachelors)\b"),
-    ("Master's Degree", r"\b(m\.?s\.?|master|masters)\b"),
+    ("Associate Degree", r"\b(associate|associates)\b", ["associate"]),
+    ("Bachelor's Degree", r"\b(b\.?s\.?|bachelor|bachelors)\b", ["bs", "b.s", "bachelor"]),
+    ("Master's Degree", r"\b(m\.?s\.?|master|masters)\b", ["ms", "m.s", "master"]),
 ]
 EDUCATION_ANYWHERE_RULES = [
-    ("Professional Degree", r"ph\.?d\.?|doctoral|doctorate|jd|md|professional degree"),
-    ("Secondary School", r"secondary|high school|realschule|gymnasium|primary|elementary"),
-    ("Attend University without earning degree", r"some college|some university"),
-    ("No Formal Training", r"no formal|on[- ]the[- ]job training"),
-    ("Self Taught", r"self[- ]taught"),
-    ("Online Education", r"online class|coursera|codecademy|khan academy|udemy|edx|mooc"),
+    ("Professional Degree", ["phd", "ph.d", "doctoral", "doctorate", "jd", "md", "professional degree"]),
+    ("Secondary School", ["secondary", "high school", "realschule", "gymnasium", "primary", "elementary"]),
+    ("Attend University without earning degree", ["some college", "some university"]),
+    ("No Formal Training", ["no formal", "on the job training", "on-the-job training", "on the-job training",
+                            "on-the job training"]),
+    ("Self Taught", ["self taught", "self-taught"]),
+    ("Online Education", ["online class", "coursera", "codecademy", "khan academy", "udemy", "edx", "mooc"]),
 ]
 
 # Occupation families by case-sensitive substring, in order.
@@ -154,9 +156,10 @@ def normalize_sex(c: Column) -> Column:
 def normalize_education(c: Column) -> Column:
     """Ordered keyword classifier on the lower-cased answer (eleven labels)."""
     t = F.lower(c)
-    rules = [("No Answer", c.isNull() | one_of(t, ["", "na", "null"]))]
-    rules += [(label, t.rlike(pattern)) for label, pattern in EDUCATION_WORD_RULES]
-    rules += [(label, t.rlike(pattern)) for label, pattern in EDUCATION_ANYWHERE_RULES]
+    # Compared more than once in the first rule, so Spark lower-cases the answer once for all rules.
+    rules = [("No Answer", c.isNull() | (t == F.lit("")) | (t == F.lit("na")) | (t == F.lit("null")))]
+    rules += [(label, contains_any(t, needles) & t.rlike(pattern)) for label, pattern, needles in EDUCATION_WORD_RULES]
+    rules += [(label, contains_any(t, needles)) for label, needles in EDUCATION_ANYWHERE_RULES]
     return classify(c, rules, otherwise="Others")
 
 

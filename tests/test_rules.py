@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harmonia.functions import normalize as N
 from harmonia.functions import recode as R
 from harmonia.functions.alternative import alt_age, alt_compensation, alt_satisfaction
-from harmonia.functions.languages import LANGUAGES, flag_columns, list_masks, standardize_list
+from harmonia.functions.languages import LANGUAGES, flag_columns, language_mask, list_masks, standardize_list
 from harmonia.functions.numbers import integer_part
 from harmonia.operators.identity import respondent_id
 
@@ -184,3 +184,21 @@ def test_small_language_mart(spark, corrected, java, sql):
     assert len(got) == 19
     assert (got["JavaScript"], got["Java"], got["SQL"], got["Python"]) == (1, java, sql, 1)
     assert sum(got.values()) == 2 + java + sql
+
+
+def test_a_list_is_scanned_once_for_its_languages(spark):
+    masks = spark.range(1).select(language_mask(F.col("id").cast("string")).alias("m"))
+    assert masks._jdf.queryExecution().analyzed().toString().count("aggregate(") == 1
+
+
+def test_every_kind_of_white_space_is_collapsed(spark):
+    # Made-up lists for the test.
+    lists = ["\t Go\u00a0,,/ R\u3000", "a\tb", "a \u2003b;", " ", "/;,", ";a b/c"]
+    assert apply(spark, standardize_list, lists) == ["go ; r", "a b", "a b;", "", ";", ";a b;c"]
+
+
+def test_education_words_inside_other_words_do_not_count(spark):
+    # Made-up answers for the test.
+    answers = ["Jobs", "B.S. or so", "systems", "on the-job training", "headmastership", "M.S", "Ph.D"]
+    assert apply(spark, N.normalize_education, answers) == [
+        "Others", "Bachelor's Degree", "Others", "No Formal Training", "Others", "Master's Degree", "Professional Degree"]
